@@ -25,6 +25,7 @@ from cdmbundle.functions.columns import (
 )
 from cdmbundle.operators import cohort as cohort_ops
 from cdmbundle.operators import quality
+from cdmbundle.operators.contracts import contract_sql
 from cdmbundle.operators.extract import extract, extract_custom_sql, extract_tables, tables_plan
 from cdmbundle.operators.omop import BUILTIN_TABLES, CONTRACTS
 from cdmbundle.operators.reports import Site, data_counts, manifest, manifest_for_file, row_count, version_lookup
@@ -418,3 +419,188 @@ def inventory(spark: SparkSession, bundle_path: str) -> DataFrame:
 def supplied_tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
     """Tables present in ``root`` among ``names``."""
     return scan_tables(spark, _source(root), names, missing_ok=True)
+
+
+# --- independent SQL statements of what the jobs return -------------------------
+# Plain SQL over the same tables, registered under their names, used to check
+# the jobs against another engine (DuckDB in the tests).
+
+
+def _union_all(blocks: list[str]) -> str:
+    return "\nUNION ALL\n".join(blocks)
+
+
+MEASUREMENT_SCAN_SQL = "SELECT * FROM measurement"
+
+MEASUREMENT_ROW_COUNT_SQL = "SELECT 'MEASUREMENT' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM measurement"
+
+NOTE_ALLOWLIST_SQL = 'SELECT note_id AS "NOTE_ID", person_id, note_title AS "Note_Title" FROM note'
+
+VISIT_TIMESTAMPS_SQL = """
+SELECT visit_occurrence_id,
+       CAST(visit_start_date AS TIMESTAMP) AS visit_start_date,
+       CAST(visit_start_datetime AS TIMESTAMP) AS visit_start_datetime,
+       CAST(visit_end_date AS TIMESTAMP) AS visit_end_date,
+       CAST(visit_end_datetime AS TIMESTAMP) AS visit_end_datetime
+FROM visit_occurrence
+"""
+
+_LENIENT_NOTE_DATE = (
+    "CASE WHEN regexp_full_match(trim(note_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "THEN CAST(try_strptime(trim(note_date), '%Y-%m-%d') AS TIMESTAMP) END"
+)
+NOTE_DATES_LENIENT_SQL = f"SELECT note_id, {_LENIENT_NOTE_DATE} AS note_date FROM note"
+NOTE_DATE_REJECTS_SQL = (
+    f"SELECT note_id, note_date FROM note WHERE note_date IS NOT NULL AND ({_LENIENT_NOTE_DATE}) IS NULL"
+)
+
+MEASUREMENT_REDACTED_SQL = """
+SELECT measurement_id,
+       CAST(NULL AS TIMESTAMP) AS measurement_time,
+       CAST(NULL AS BIGINT) AS visit_detail_id,
+       CAST(NULL AS VARCHAR) AS unit_source_value,
+       CAST(NULL AS VARCHAR) AS value_source_value
+FROM measurement
+"""
+
+DUPLICATE_KEYS_SQL = f"""
+WITH per_key AS (
+  SELECT table_name, key_column, key, count(*) AS n FROM (
+{_union_all([f"    SELECT '{t}' AS table_name, '{k}' AS key_column, {k} AS key FROM {t}" for t, k in quality.KEY_COLUMNS.items()])}
+  ) keys GROUP BY table_name, key_column, key
+)
+SELECT table_name, key_column,
+       CAST(sum(n) AS BIGINT) AS "rows",
+       CAST(count(*) AS BIGINT) AS distinct_keys,
+       CAST(count(*) FILTER (WHERE n > 1) AS BIGINT) AS repeated_keys,
+       CAST(sum(n) - count(*) AS BIGINT) AS extra_rows
+FROM per_key GROUP BY table_name, key_column
+"""
+
+DUPLICATE_ROWS_SQL = _union_all(
+    [
+        f"""SELECT '{t}' AS table_name,
+       CAST((SELECT count(*) FROM {t}) AS BIGINT) AS "rows",
+       CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM {t}) d) AS BIGINT) AS distinct_rows,
+       CAST((SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t}) d) AS BIGINT) AS repeated_rows"""
+        for t in QUALITY_TABLES + ("control_map",)
+    ]
+)
+
+# The 23 references checked before a submission: (table, column, target table, target key).
+REFERENCES = (
+    [(t, "person_id", "person", "person_id") for t in SUPPLIED_PERSON_TABLES[1:] + ("note", "pre_cohort")]
+    + [("control_map", "case_person_id", "person", "person_id"), ("control_map", "control_person_id", "person", "person_id")]
+    + [("visit_occurrence", "preceding_visit_occurrence_id", "visit_occurrence", "visit_occurrence_id")]
+    + [
+        (t, "visit_occurrence_id", "visit_occurrence", "visit_occurrence_id")
+        for t in ("condition_occurrence", "drug_exposure", "measurement", "observation", "note")
+    ]
+    + [
+        (t, "provider_id", "provider", "provider_id")
+        for t in ("person", "visit_occurrence", "drug_exposure", "measurement", "observation", "note")
+    ]
+)
+
+DANGLING_REFERENCES_SQL = _union_all(
+    [
+        f"""SELECT '{t}' AS table_name, '{c}' AS column_name, '{tt}' AS target_table,
+       CAST(count(*) AS BIGINT) AS dangling_rows, CAST(count(DISTINCT r.{c}) AS BIGINT) AS dangling_values
+FROM {t} r
+WHERE r.{c} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {tt} x WHERE x.{tk} = r.{c})"""
+        for t, c, tt, tk in REFERENCES
+    ]
+)
+
+DATE_ORDER_SQL = _union_all(
+    [
+        f"""SELECT '{t}' AS table_name,
+       CAST(count(*) FILTER (WHERE {s} IS NOT NULL AND {e} IS NOT NULL) AS BIGINT) AS checked_rows,
+       CAST(count(*) FILTER (WHERE {e} < {s}) AS BIGINT) AS end_before_start
+FROM {t}"""
+        for t, (s, e) in quality.DATE_SPANS.items()
+    ]
+)
+
+VERSIONS_SQL = """
+SELECT v.vocabulary_version, v.phenotype_version
+FROM (SELECT 1 AS one) o
+LEFT JOIN (
+  SELECT vocabulary_version, phenotype_version FROM pre_cohort
+  ORDER BY vocabulary_version ASC NULLS LAST, phenotype_version ASC NULLS LAST
+  LIMIT 1
+) v ON TRUE
+"""
+
+EXAMPLE_MANIFEST_SQL = f"""
+SELECT 'DEMO' AS "SITE_ABBREV", 'St. Mary''s' AS "SITE_NAME", 'Pat Doe' AS "CONTACT_NAME",
+       'pat@example.org' AS "CONTACT_EMAIL", 'OMOP' AS "CDM_NAME", '5.3.1' AS "CDM_VERSION",
+       vocabulary_version AS "VOCABULARY_VERSION", 'Y' AS "PHENOTYPE_YN",
+       phenotype_version AS "PHENOTYPE_VERSION", 'N' AS "SHIFT_DATE_YN", 'NA' AS "MAX_NUM_SHIFT_DAYS",
+       CAST(DATE '2024-03-01' AS TIMESTAMP) AS "RUN_DATE",
+       CAST(DATE '2024-03-01' - INTERVAL 14 DAY AS TIMESTAMP) AS "UPDATE_DATE",
+       CAST(DATE '2024-03-01' + INTERVAL 7 DAY AS TIMESTAMP) AS "NEXT_SUBMISSION_DATE"
+FROM ({VERSIONS_SQL}) versions
+"""
+
+EXAMPLE_MANIFEST_LINES_SQL = f"""
+SELECT 1 AS line_no,
+       '"SITE_ABBREV"|"SITE_NAME"|"CONTACT_NAME"|"CONTACT_EMAIL"|"CDM_NAME"|"CDM_VERSION"|"VOCABULARY_VERSION"|"N3C_PHENOTYPE_YN"|"N3C_PHENOTYPE_VERSION"|"SHIFT_DATE_YN"|"MAX_NUM_SHIFT_DAYS"|"RUN_DATE"|"UPDATE_DATE"|"NEXT_SUBMISSION_DATE"' AS line
+UNION ALL
+SELECT 2, '"DEMO"|"St. Mary''s"|"Pat Doe"|"pat@example.org"|"OMOP"|"5.3.1"|"'
+  || coalesce(replace(vocabulary_version, '"', '""'), '') || '"|"Y"|"'
+  || coalesce(replace(phenotype_version, '"', '""'), '') || '"|"N"|"NA"|"2024-03-01"|"2024-02-16"|"2024-03-08"'
+FROM ({VERSIONS_SQL}) versions
+"""
+
+CASES_SQL = "SELECT DISTINCT case_person_id AS person_id FROM control_map"
+
+CASES_AND_CONTROLS_SQL = """
+SELECT case_person_id AS person_id FROM control_map
+UNION
+SELECT control_person_id FROM control_map WHERE control_person_id IS NOT NULL
+"""
+
+COHORT_MEASUREMENT_SQL = f"SELECT * FROM measurement WHERE person_id IN ({CASES_AND_CONTROLS_SQL})"
+
+COHORT_COVERAGE_SQL = f"""
+WITH cohort AS ({CASES_AND_CONTROLS_SQL})
+""" + _union_all(
+    [
+        f"""SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS source_rows,
+       CAST(count(*) FILTER (WHERE person_id IN (SELECT person_id FROM cohort)) AS BIGINT) AS cohort_rows,
+       CAST(count(DISTINCT person_id) FILTER (WHERE person_id IN (SELECT person_id FROM cohort)) AS BIGINT) AS cohort_persons
+FROM {t}"""
+        for t in SUPPLIED_PERSON_TABLES + ("note",)
+    ]
+)
+
+# Each supplied table's extract as SQL, stated from its contract.
+EXTRACT_SQL = {
+    t: contract_sql(CONTRACTS[t])
+    for t in ("person", "observation_period", "visit_occurrence", "condition_occurrence", "drug_exposure",
+              "measurement", "observation", "death", "provider")
+}
+
+# Text after a write and read-back in the table dialect: outer characters up
+# to U+0020 trimmed, empty text read as NULL.
+def _dialect_text_sql(col: str) -> str:
+    return f"nullif(regexp_replace({col}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'), '')"
+
+
+OBSERVATION_TEXT_ROUNDTRIP_SQL = (
+    f"SELECT observation_id, {_dialect_text_sql('value_as_string')} AS value_as_string FROM observation"
+)
+
+MEASUREMENT_SLICE_SQL = f"""
+SELECT measurement_id, person_id, measurement_concept_id,
+       CAST(measurement_date AS TIMESTAMP) AS measurement_date,
+       date_trunc('second', CAST(measurement_datetime AS TIMESTAMP)) AS measurement_datetime,
+       CAST(NULL AS TIMESTAMP) AS measurement_time, measurement_type_concept_id, operator_concept_id,
+       value_as_number, value_as_concept_id, unit_concept_id, range_low, range_high, provider_id,
+       visit_occurrence_id, CAST(NULL AS BIGINT) AS visit_detail_id,
+       {_dialect_text_sql('measurement_source_value')} AS measurement_source_value,
+       measurement_source_concept_id, CAST(NULL AS VARCHAR) AS unit_source_value,
+       CAST(NULL AS VARCHAR) AS value_source_value
+FROM measurement
+"""

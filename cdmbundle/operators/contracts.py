@@ -111,3 +111,21 @@ class TableContract:
                 dtype = by_lower[spec.name.lower()].dataType
             fields.append(T.StructField(spec.name, dtype, True))
         return T.StructType(fields)
+
+
+def contract_sql(contract: TableContract, source: str | None = None) -> str:
+    """The contract as a plain SQL SELECT over its source table (ANSI casts).
+
+    Used as an independent statement of what an extract returns, to check
+    the compiled projection against another engine.
+    """
+    types = {"string": "VARCHAR", "bigint": "BIGINT", "timestamp": "TIMESTAMP", "double": "DOUBLE"}
+    cols = []
+    for spec in contract.columns:
+        if spec.treatment == BLANK:
+            cols.append(f'CAST(NULL AS {types[spec.blank_type or "string"]}) AS "{spec.name}"')
+        elif spec.treatment == TIMESTAMP:
+            cols.append(f'CAST({spec.name.lower()} AS TIMESTAMP) AS "{spec.name}"')
+        else:
+            cols.append(f'{spec.name.lower()} AS "{spec.name}"')
+    return f"SELECT {', '.join(cols)} FROM {source or contract.name}"

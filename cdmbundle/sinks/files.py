@@ -214,7 +214,7 @@ def as_text_schema(schema: T.StructType) -> T.StructType:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """A small text file's lines with 1-based line numbers, line breaks excluded."""
-    whole = spark.read.option("wholetext", "true").text(path)
+    whole = spark.read.text(path, wholetext=True)
     parts = F.split(F.col("value"), "\n")
     # A final line break leaves one empty trailing element.
     lines = F.when(

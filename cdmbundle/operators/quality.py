@@ -218,17 +218,29 @@ def date_order_violations(tables: Mapping[str, DataFrame], spans: Mapping[str, t
     return _union(parts)
 
 
-def approx_distinct_persons(tables: Mapping[str, DataFrame], relative_sd: float = 0.005) -> DataFrame:
-    """Per table: a HyperLogLog++ estimate of distinct non-NULL ``person_id`` values.
-
-    The sketch is merged from one small buffer per partition, so the cost
-    does not grow with the number of persons; ``relative_sd`` 0.005 keeps the
-    error well inside a few percent.
+def approx_distinct_persons(
+    tables: Mapping[str, DataFrame], lg_config_k: int = 14, fan_in: int = 256
+) -> DataFrame:
+    """Per table: an HLL sketch estimate of distinct non-NULL ``person_id`` values.
+
+    Each task builds one mergeable sketch (``hll_sketch_agg``, about 0.8 %
+    relative standard error at ``lg_config_k`` 14). Sketches are merged in two
+    levels: first within ``fan_in`` buckets of task partitions, then across
+    buckets, so no single task has to merge one sketch per input task. The
+    cost does not grow with the number of persons.
     """
-    parts = [
-        df.agg(F.approx_count_distinct("person_id", relative_sd).cast("double").alias("persons_estimate")).select(
-            F.lit(name).alias("table_name"), "persons_estimate"
+    parts = []
+    for name, df in tables.items():
+        bucket = (F.spark_partition_id() % fan_in).alias("bucket")
+        sketches = (
+            df.where(F.col("person_id").isNotNull())
+            .groupBy(bucket)
+            .agg(F.hll_sketch_agg("person_id", lg_config_k).alias("sketch"))
+        )
+        parts.append(
+            sketches.agg(F.hll_union_agg("sketch").alias("sketch")).select(
+                F.lit(name).alias("table_name"),
+                F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0)).cast("double").alias("persons_estimate"),
+            )
         )
-        for name, df in tables.items()
-    ]
     return _union(parts)

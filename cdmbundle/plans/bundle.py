@@ -35,7 +35,6 @@ from pyspark.sql import functions as F
 
 from cdmbundle.operators.cohort import Cohort, materialize_cohort, restrict_tables
 from cdmbundle.operators.extract import check_custom_tables, extract_tables
-from cdmbundle.operators.omop import BUILTIN_TABLES
 from cdmbundle.operators.reports import Site, counts_frame, manifest, manifest_for_file
 from cdmbundle.session import pin_utc
 from cdmbundle.sinks.dialects import REPORT, TABLE
@@ -70,7 +69,7 @@ def export_bundle(
     run_date: dt.date | None = None,
     lenient: bool = False,
     overwrite: bool = False,
-    threads: int = 4,
+    threads: int = 8,
     on_table_written: Callable[[str, int], None] | None = None,
 ) -> DataFrame:
     """Export every table, the counts report and the manifest as one bundle at ``out``.
@@ -153,10 +152,6 @@ def export_bundle(
     return spark.createDataFrame(files, "file string, row_count bigint")
 
 
-def builtin_tables() -> tuple[str, ...]:
-    return BUILTIN_TABLES
-
-
 def bundle_files(spark: SparkSession, out: str) -> DataFrame:
     """Every file in a bundle folder, hidden ones included, with its size in bytes."""
     fs = HadoopFS(spark, out)

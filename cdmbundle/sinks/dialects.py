@@ -56,6 +56,9 @@ class Dialect:
             "quote": self.quote,
             "escape": self.escape,
             "multiLine": "true",
+            # Without an explicit separator the reader rewrites a carriage
+            # return inside a quoted value as a line feed.
+            "lineSep": "\n",
             "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false",
             "timestampFormat": self.timestamp_format,

@@ -123,6 +123,15 @@ def check_custom_tables(custom: Mapping[str, str | None]) -> dict[str, str]:
     return out
 
 
+def check_sources(tables: Mapping[str, DataFrame]) -> None:
+    """Every built-in table is supplied and has every column its contract keeps."""
+    missing = [t for t in BUILTIN_TABLES if t not in tables]
+    if missing:
+        raise KeyError(f"source tables missing: {', '.join(missing)}")
+    for name in BUILTIN_TABLES:
+        CONTRACTS[name].check(tables[name])
+
+
 def extract_tables(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
@@ -136,11 +145,7 @@ def extract_tables(
     over a custom table of the same name, which is rejected.
     """
     checked = check_custom_tables(custom or {})
-    missing = [t for t in BUILTIN_TABLES if t not in tables]
-    if missing:
-        raise KeyError(f"source tables missing: {', '.join(missing)}")
-    for name in BUILTIN_TABLES:
-        CONTRACTS[name].check(tables[name])
+    check_sources(tables)
     out = {name: extract(tables[name], name, lenient) for name in BUILTIN_TABLES}
     if checked:
         register_views(tables)

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdmbundle.operators.cohort import Cohort, materialize_cohort, restrict_tables
-from cdmbundle.operators.extract import check_custom_tables, extract_tables
+from cdmbundle.operators.extract import check_custom_tables, check_sources, extract_tables
 from cdmbundle.operators.reports import Site, counts_frame, manifest, manifest_for_file
 from cdmbundle.session import pin_utc
 from cdmbundle.sinks.dialects import REPORT, TABLE
@@ -92,6 +92,7 @@ def export_bundle(
     if fs.exists(out) and not overwrite:
         raise OutputExistsError(out)
     checked = check_custom_tables(custom or {})
+    check_sources(tables)
 
     sources = dict(tables)
     if cohort is not None:

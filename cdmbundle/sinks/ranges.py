@@ -1,0 +1,157 @@
+"""Reading one large table file back in parallel, by byte ranges.
+
+Spark's CSV reader cannot split a file once quoted values may hold line
+breaks, so a delivered single-file table would be read by one task. The table
+dialect allows a local cut instead: values are trimmed (none starts or ends
+with a line break) and every quote inside a value is escaped with a
+backslash, backslashes themselves doubled. So a quote preceded by an even run
+of backslashes is a field quote, and such a quote followed by a line feed
+ends a record. Each task takes one byte range, moves its start forward to the
+first record end, reads to the first record end at or past its range end and
+parses only the records that start inside its range; every record is read by
+exactly one task.
+
+Fields come back as text and are typed by Spark casts (``try_cast`` and
+``try_to_timestamp``), so a damaged value becomes NULL and shows up as a
+digest difference rather than an error. This path needs the file on a local
+or shared POSIX mount; other stores use Spark's own reader.
+"""
+
+from __future__ import annotations
+
+import csv
+import io
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from cdmbundle.sinks.dialects import TABLE, Dialect
+from cdmbundle.sinks.files import read_delimited
+from cdmbundle.sinks.fs import HadoopFS, local_path
+
+DEFAULT_SPLIT_BYTES = 128 << 20
+_WINDOW = 1 << 20
+
+
+def _is_record_end(buf: bytes, i: int) -> bool:
+    """True when ``buf[i]`` is a line feed right after an unescaped closing quote."""
+    if buf[i] != 0x0A or i < 1 or buf[i - 1] != 0x22:
+        return False
+    j = i - 2
+    run = 0
+    while j >= 0 and buf[j] == 0x5C:
+        run += 1
+        j -= 1
+    return run % 2 == 0
+
+
+def _next_record_start(f, pos: int, size: int) -> int:
+    """The first record start at or after ``pos`` (``size`` when there is none)."""
+    if pos <= 0:
+        return 0
+    # Look back far enough to judge the quote and backslashes before a line feed.
+    back = min(pos, 4096)
+    offset = pos - back
+    f.seek(offset)
+    buf = f.read(back + _WINDOW)
+    while True:
+        start = pos - offset - 1
+        i = buf.find(b"\n", max(start, 0))
+        while i != -1:
+            if i >= start and _is_record_end(buf, i):
+                return offset + i + 1
+            i = buf.find(b"\n", i + 1)
+        if offset + len(buf) >= size:
+            return size
+        more = f.read(_WINDOW)
+        if not more:
+            return size
+        buf += more
+
+
+def _read_range(path: str, names: list[str], dialect: Dialect, header_bytes: int, size: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Free text may run to hundreds of kilobytes in one field.
+        csv.field_size_limit(sys.maxsize)
+        with open(path, "rb") as f:
+            for batch in batches:
+                for start, end in zip(batch["start"], batch["end"]):
+                    begin = max(_next_record_start(f, int(start), size), header_bytes)
+                    stop = max(_next_record_start(f, int(end), size), begin)
+                    if stop <= begin:
+                        continue
+                    f.seek(begin)
+                    text = f.read(stop - begin).decode("utf-8")
+                    reader = csv.reader(
+                        io.StringIO(text, newline=""),
+                        delimiter=dialect.sep,
+                        quotechar=dialect.quote,
+                        escapechar=dialect.escape,
+                        doublequote=False,
+                        strict=True,
+                    )
+                    width = len(names)
+                    # A damaged record may have too few or too many fields; keep it, padded or cut.
+                    rows = [([v if v != "" else None for v in rec] + [None] * width)[:width] for rec in reader]
+                    if rows:
+                        yield pd.DataFrame(rows, columns=names, dtype=object)
+
+    return run
+
+
+def _typed(col: Column, dtype: T.DataType, dialect: Dialect) -> Column:
+    if isinstance(dtype, T.StringType):
+        return col
+    if isinstance(dtype, T.TimestampType):
+        return F.try_to_timestamp(col, F.lit(dialect.timestamp_format))
+    if isinstance(dtype, T.TimestampNTZType):
+        return F.try_to_timestamp(col, F.lit(dialect.timestamp_format)).cast(T.TimestampNTZType())
+    if isinstance(dtype, T.DateType):
+        return F.try_to_timestamp(col, F.lit(dialect.date_format)).cast(T.DateType())
+    return col.try_cast(dtype)
+
+
+def read_file_ranges(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    dialect: Dialect = TABLE,
+    header: bool = True,
+    split_bytes: int = DEFAULT_SPLIT_BYTES,
+) -> DataFrame:
+    """Read one table-dialect file in parallel byte ranges, typed by ``schema``."""
+    if dialect.escape == dialect.quote or not dialect.trim:
+        raise ValueError("range reading needs the table dialect (escaped quotes, trimmed values)")
+    fs = HadoopFS(spark, path)
+    qualified = fs.qualify(path)
+    if fs.scheme != "file":
+        raise NotImplementedError(f"range reading on '{fs.scheme}' storage is not supported")
+    size = fs.size(qualified)
+    header_bytes = 0
+    if header:
+        first = fs.read_first_line(qualified)
+        header_bytes = 0 if first is None else min(size, len(first.encode("utf-8")) + 1)
+    names = [f"_c{i}" for i in range(len(schema.fields))]
+    ranges = [(s, min(s + split_bytes, size)) for s in range(0, max(size, 1), split_bytes)]
+    plan = spark.createDataFrame(ranges, "start bigint, end bigint")
+    slices = max(1, min(len(ranges), spark.sparkContext.defaultParallelism))
+    text_schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
+    text = plan.repartition(slices).mapInPandas(
+        _read_range(local_path(qualified), names, dialect, header_bytes, size), text_schema
+    )
+    return text.select(
+        [_typed(F.col(n), f.dataType, dialect).alias(f.name) for n, f in zip(names, schema.fields)]
+    )
+
+
+def read_table_file(
+    spark: SparkSession, path: str, schema: T.StructType, header: bool = True, split_bytes: int = DEFAULT_SPLIT_BYTES
+) -> DataFrame:
+    """Read a table-dialect file: by parallel byte ranges where possible, else with Spark's reader."""
+    if HadoopFS(spark, path).scheme == "file":
+        return read_file_ranges(spark, path, schema, TABLE, header, split_bytes)
+    return read_delimited(spark, path, schema, TABLE, header=header)

@@ -110,3 +110,39 @@ def test_table_dialect_roundtrip_loses_only_outer_space(spark, tmp_path_factory,
     back = read_delimited(spark, path, df.schema)
     expected = sorted(tuple(r) for r in dialect_image(df).collect())
     assert sorted(tuple(r) for r in back.collect()) == expected
+
+
+def test_range_reader_matches_spark_reader_on_free_text(spark, data_dir, scratch):
+    from cdmbundle.operators.extract import extract
+    from cdmbundle.sinks.ranges import read_file_ranges
+
+    src = spark.read.parquet(os.path.join(data_dir, "sf0.01", "observation.parquet"))
+    ext = extract(src, "observation")
+    path = scratch + "/OBSERVATION.csv"
+    write_single_file(ext.repartition(7), path)
+    spark_read = read_delimited(spark, path, ext.schema, TABLE, header=True)
+    for split in (997, 65536):
+        ranged = read_file_ranges(spark, path, ext.schema, split_bytes=split)
+        assert ranged.count() == src.count()
+        assert ranged.exceptAll(spark_read).count() == 0 and spark_read.exceptAll(ranged).count() == 0
+
+
+tricky_text = st.one_of(
+    st.none(),
+    st.text(alphabet=st.sampled_from(list('a"\\\n|\r ')), max_size=10),
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(tricky_text, min_size=1, max_size=12))
+def test_range_reader_cuts_only_at_record_ends(spark, values):
+    from cdmbundle.session import fresh_path
+    from cdmbundle.sinks.ranges import read_file_ranges
+
+    df = spark.createDataFrame([(i, v, v) for i, v in enumerate(values)], "id long, v string, w string")
+    path = fresh_path(spark, "ranges") + "/T.csv"
+    write_single_file(df.repartition(3), path)
+    expected = sorted(tuple(r) for r in dialect_image(df).collect())
+    for split in (1, 7, 50):
+        got = sorted(tuple(r) for r in read_file_ranges(spark, path, df.schema, split_bytes=split).collect())
+        assert got == expected

@@ -61,6 +61,15 @@ def as_timestamp(col: Column, dtype: T.DataType, lenient: bool = False) -> Colum
     raise TypeError(f"cannot convert {dtype.simpleString()} to a timestamp")
 
 
+def timestamp_sql(expr: str, dtype: T.DataType, lenient: bool = False) -> str:
+    """``as_timestamp`` as a SQL expression over ``expr``."""
+    if isinstance(dtype, (T.DateType, T.TimestampNTZType, T.TimestampType)):
+        return f"CAST({expr} AS TIMESTAMP)"
+    if isinstance(dtype, T.StringType):
+        return f"try_to_timestamp({expr})" if lenient else f"to_timestamp({expr})"
+    raise TypeError(f"cannot convert {dtype.simpleString()} to a timestamp")
+
+
 def normalize_timestamps(
     df: DataFrame, columns: Sequence[str], lenient: bool = False
 ) -> DataFrame:
@@ -128,3 +137,13 @@ def strict_text_date(col: Column, label: str) -> Column:
         text_date_rejected(col),
         F.raise_error(F.concat(F.lit(f"unconvertible date in {label}: "), col)),
     ).otherwise(text_date(col))
+
+
+def ident(name: str) -> str:
+    """A column name quoted for a SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_string(value: str) -> str:
+    """A SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -42,7 +42,7 @@ from cdmbundle.sinks.files import (
     write_single_file,
 )
 from cdmbundle.sinks.fs import HadoopFS
-from cdmbundle.sources.tables import Source, scan_table, scan_tables
+from cdmbundle.sources.tables import Source, scan_table
 
 # The worked example: a site whose name carries an apostrophe, exporting on 2024-03-01.
 EXAMPLE_SITE = Site(
@@ -416,11 +416,6 @@ def inventory(spark: SparkSession, bundle_path: str) -> DataFrame:
     return bundle_inventory(spark, bundle_path)
 
 
-def supplied_tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
-    """Tables present in ``root`` among ``names``."""
-    return scan_tables(spark, _source(root), names, missing_ok=True)
-
-
 # --- independent SQL statements of what the jobs return -------------------------
 # Plain SQL over the same tables, registered under their names, used to check
 # the jobs against another engine (DuckDB in the tests).

@@ -20,14 +20,9 @@ import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cdmbundle.functions.columns import (
-    as_timestamp,
-    require_columns,
-    typed_null,
-)
+from cdmbundle.functions.columns import ident, require_columns, timestamp_sql
 
 KEEP = "keep"
 TIMESTAMP = "timestamp"
@@ -84,19 +79,21 @@ class TableContract:
         require_columns(df, self.read_names, self.name)
 
     def apply(self, df: DataFrame, lenient: bool = False) -> DataFrame:
+        """The extract as one projection, written as SQL expressions (one call to build)."""
         resolved = dict(zip(self.read_names, require_columns(df, self.read_names, self.name)))
         types = {f.name: f.dataType for f in df.schema.fields}
-        out = []
+        exprs = []
         for spec in self.columns:
+            out = ident(spec.name)
             if spec.treatment == BLANK:
-                out.append(typed_null(spec.blank_type or "string").alias(spec.name))
+                exprs.append(f"CAST(NULL AS {spec.blank_type or 'string'}) AS {out}")
                 continue
             src = resolved[spec.name]
             if spec.treatment == TIMESTAMP:
-                out.append(as_timestamp(F.col(src), types[src], lenient).alias(spec.name))
+                exprs.append(f"{timestamp_sql(ident(src), types[src], lenient)} AS {out}")
             else:
-                out.append(F.col(src).alias(spec.name))
-        return df.select(out)
+                exprs.append(f"{ident(src)} AS {out}")
+        return df.selectExpr(*exprs)
 
     def output_schema(self, source_schema: T.StructType) -> T.StructType:
         """The extract's schema for a source schema, without running anything."""

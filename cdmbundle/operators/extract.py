@@ -12,8 +12,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from cdmbundle.functions.columns import sql_string
 from cdmbundle.operators.omop import BUILTIN_TABLES, CONTRACTS
 
 
@@ -163,22 +163,15 @@ def tables_plan(extracts: Mapping[str, DataFrame], sources: Mapping[str, DataFra
     """
     parts = []
     for name, ext in extracts.items():
-        layout = F.array(
-            *[
-                F.struct(
-                    F.lit(i).cast("int").alias("ordinal"),
-                    F.lit(field.name).alias("column_name"),
-                    F.lit(field.dataType.simpleString()).alias("data_type"),
-                )
-                for i, field in enumerate(ext.schema.fields, start=1)
-            ]
+        layout = ", ".join(
+            f"struct(CAST({i} AS INT) AS ordinal, {sql_string(f.name)} AS column_name, "
+            f"{sql_string(f.dataType.simpleString())} AS data_type)"
+            for i, f in enumerate(ext.schema.fields, start=1)
         )
         source = sources.get(name, ext)
         parts.append(
-            source.agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(name.lower()).alias("table_name"),
-                F.inline(layout),
-                F.col("row_count"),
+            source.selectExpr("CAST(count(1) AS BIGINT) AS row_count").selectExpr(
+                f"{sql_string(name.lower())} AS table_name", f"inline(array({layout}))", "row_count"
             )
         )
     result = parts[0]

@@ -20,6 +20,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cdmbundle.functions.columns import ident, sql_string
+
 
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
     result = parts[0]
@@ -75,7 +77,7 @@ def duplicate_row_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     parts = []
     for name, df in tables.items():
-        per_row = df.groupBy(*[F.col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("n"))
+        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
         parts.append(
             per_row.agg(
                 F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
@@ -125,40 +127,61 @@ def reference_columns(tables: Mapping[str, DataFrame]) -> list[tuple[str, str, s
 
 
 def dangling_reference_report(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per reference: rows whose non-NULL value matches no target row, and how many such values."""
+    """Per reference: rows whose non-NULL value matches no target row, and how many such values.
+
+    Each referring table is scanned once: its reference columns are stacked
+    as (column, target, value) rows and reduced to distinct values with their
+    row counts before any shuffle. All targets' distinct keys are stacked the
+    same way, and one anti join on (target, value) finds what dangles.
+    """
     refs = reference_columns(tables)
-    by_target: dict[str, list[DataFrame]] = {}
+    by_table: dict[str, list[tuple[str, str]]] = {}
     for name, col, target in refs:
-        values = (
+        by_table.setdefault(name, []).append((col, target))
+    referenced = _union(
+        [
             tables[name]
-            .where(F.col(col).isNotNull())
-            .groupBy(F.col(col).alias("value"))
-            .agg(F.count(F.lit(1)).alias("n"))
             .select(
-                F.lit(name).alias("table_name"),
-                F.lit(col).alias("column_name"),
-                F.lit(target).alias("target_table"),
-                "value",
-                "n",
-            )
-        )
-        by_target.setdefault(target, []).append(values)
-    reports = []
-    for target, parts in by_target.items():
-        key = TARGETS_BY_TABLE[target]
-        present = tables[target].select(F.col(key).alias("value")).where(F.col("value").isNotNull()).distinct()
-        referenced = _union(parts)
-        dangling = referenced.join(present, "value", "left_anti")
-        reports.append(
-            dangling.groupBy("table_name", "column_name", "target_table").agg(
-                F.sum("n").cast("bigint").alias("dangling_rows"),
-                F.count(F.lit(1)).cast("bigint").alias("dangling_values"),
+                F.inline(
+                    F.array(
+                        *[
+                            F.struct(
+                                F.lit(col).alias("column_name"),
+                                F.lit(target).alias("target_table"),
+                                F.col(col).cast("bigint").alias("value"),
+                            )
+                            for col, target in cols
+                        ]
+                    )
+                )
             )
-        )
+            .where(F.col("value").isNotNull())
+            .groupBy("column_name", "target_table", "value")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .select(F.lit(name).alias("table_name"), "column_name", "target_table", "value", "n")
+            for name, cols in by_table.items()
+        ]
+    )
+    present = _union(
+        [
+            tables[target]
+            .select(F.lit(target).alias("target_table"), F.col(key).cast("bigint").alias("value"))
+            .where(F.col("value").isNotNull())
+            .distinct()
+            for target, key in TARGETS_BY_TABLE.items()
+            if target in tables
+        ]
+    )
+    dangling = referenced.join(present, ["target_table", "value"], "left_anti").groupBy(
+        "table_name", "column_name", "target_table"
+    ).agg(
+        F.sum("n").cast("bigint").alias("dangling_rows"),
+        F.count(F.lit(1)).cast("bigint").alias("dangling_values"),
+    )
     # Every reference gets a row, with zeros when nothing dangles.
     spark = tables[refs[0][0]].sparkSession
     frame = spark.createDataFrame(refs, "table_name string, column_name string, target_table string")
-    return frame.join(_union(reports), ["table_name", "column_name", "target_table"], "left").select(
+    return frame.join(dangling, ["table_name", "column_name", "target_table"], "left").select(
         "table_name",
         "column_name",
         "target_table",
@@ -179,17 +202,15 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     parts = []
     for name, df in tables.items():
         cols = df.columns
-        agg = df.agg(
-            F.count(F.lit(1)).cast("bigint").alias("__rows"),
-            *[F.count(F.when(F.col(c).isNull(), F.lit(1))).cast("bigint").alias(f"n{i}") for i, c in enumerate(cols)],
-        )
-        stacked = F.inline(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("nulls")) for i, c in enumerate(cols)])
+        counted = df.selectExpr(
+            "CAST(count(1) AS BIGINT) AS `rows`",
+            *[f"CAST(count_if({ident(c)} IS NULL) AS BIGINT) AS n{i}" for i, c in enumerate(cols)],
         )
+        stacked = ", ".join(f"struct({sql_string(c)} AS column_name, n{i} AS nulls)" for i, c in enumerate(cols))
         parts.append(
-            agg.select(F.lit(name).alias("table_name"), F.col("__rows").alias("rows"), stacked).select(
-                "table_name", "column_name", "rows", "nulls"
-            )
+            counted.selectExpr(
+                f"{sql_string(name)} AS table_name", "`rows`", f"inline(array({stacked}))"
+            ).select("table_name", "column_name", "rows", "nulls")
         )
     return _union(parts)
 

@@ -151,7 +151,12 @@ def read_file_ranges(
 def read_table_file(
     spark: SparkSession, path: str, schema: T.StructType, header: bool = True, split_bytes: int = DEFAULT_SPLIT_BYTES
 ) -> DataFrame:
-    """Read a table-dialect file: by parallel byte ranges where possible, else with Spark's reader."""
-    if HadoopFS(spark, path).scheme == "file":
+    """Read a table-dialect file: in parallel byte ranges when it spans several, else with Spark's reader.
+
+    A file no larger than one range would be read by one task either way, and
+    Spark's JVM reader does that faster.
+    """
+    fs = HadoopFS(spark, path)
+    if fs.scheme == "file" and fs.size(fs.qualify(path)) > split_bytes:
         return read_file_ranges(spark, path, schema, TABLE, header, split_bytes)
     return read_delimited(spark, path, schema, TABLE, header=header)

@@ -87,10 +87,8 @@ def test_null_profile_matches_a_brute_force_count(spark, data_dir):
             if nulls is not None:
                 assert got_nulls == nulls, (table, col)
     # NaN is a value, not a NULL.
-    nan_rows = _duck(sf, "SELECT count(*) FROM measurement WHERE isnan(value_as_number)", ["measurement"])[0][0]
     null_rows = _duck(sf, "SELECT count(*) FROM measurement WHERE value_as_number IS NULL", ["measurement"])[0][0]
     assert got[("measurement", "value_as_number")][1] == null_rows
-    assert nan_rows >= 0
 
 
 def test_null_profile_counts_nan_and_blank_as_values(spark):

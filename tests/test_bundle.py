@@ -182,3 +182,27 @@ def test_cohort_bundle_restricts_person_tables_only(spark, tables, meta, scratch
     assert files["DATAFILES/MEASUREMENT.csv"] == tables["measurement"].join(cases, "person_id", "left_semi").count()
     assert files["DATAFILES/PROVIDER.csv"] == tables["provider"].count()
     assert files["DATAFILES/LOCATION.csv"] == tables["location"].count()
+
+
+def test_verify_reports_a_truncated_file(spark, tables, meta, scratch):
+    export_bundle(spark, tables, meta, SITE, scratch)
+    path = local(scratch) + "/DATAFILES/MEASUREMENT.csv"
+    size = os.path.getsize(path)
+    with open(path, "r+b") as f:
+        f.truncate(size - 25)
+    extracts = {n: extract(tables[n], n) for n in ("measurement", "person")}
+    result = {r.table_name: r for r in verify_bundle(spark, scratch, extracts).collect()}
+    assert not result["MEASUREMENT"].ok
+    assert result["PERSON"].ok
+
+
+def test_manifest_from_empty_metadata_has_blank_versions(spark, tables, scratch):
+    empty = spark.createDataFrame([], "vocabulary_version string, phenotype_version string")
+    export_bundle(spark, tables, empty, SITE, scratch, run_date=dt.date(2024, 3, 1))
+    lines = open(local(scratch) + "/MANIFEST.csv", encoding="utf-8").read().splitlines()
+    assert len(lines) == 2
+    assert lines[1] == (
+        '"DEMO"|"St. Mary\'s"|"Pat Doe"|"pat@example.org"|"OMOP"|"5.3.1"|""|"Y"|""|"N"|"NA"'
+        '|"2024-03-01"|"2024-02-16"|"2024-03-08"'
+    )
+    assert lines[0].split("|")[7:9] == ['"N3C_PHENOTYPE_YN"', '"N3C_PHENOTYPE_VERSION"']

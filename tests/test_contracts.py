@@ -184,3 +184,18 @@ def test_redact_columns_reads_nothing(spark, sf001):
     assert [f.dataType.simpleString() for f in out.schema.fields] == ["bigint", "string", "timestamp"]
     assert "unit_source_value" not in _plan(out).split("ReadSchema: ")[1].split("\n")[0]
     assert out.where(F.col("unit_source_value").isNotNull()).count() == 0
+
+
+def test_strict_text_dates_fail_and_lenient_ones_become_null(spark):
+    from cdmbundle.functions.columns import strict_text_date, text_date
+
+    # Made-up note dates, some unconvertible.
+    notes = spark.createDataFrame(
+        [(1, " 2021-03-07 "), (2, "03/07/2021"), (3, "2021-02-30"), (4, None), (5, "")], "note_id long, note_date string"
+    )
+    lenient = {r.note_id: r.d for r in notes.select("note_id", text_date(F.col("note_date")).alias("d")).collect()}
+    assert str(lenient[1]) == "2021-03-07 00:00:00" and lenient[2] is None and lenient[3] is None and lenient[5] is None
+    with pytest.raises(Exception, match="unconvertible date"):
+        notes.select(strict_text_date(F.col("note_date"), "note.note_date")).collect()
+    clean = notes.where("note_id IN (1, 4)")
+    assert clean.select(strict_text_date(F.col("note_date"), "note.note_date")).count() == 2

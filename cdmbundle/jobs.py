@@ -29,7 +29,7 @@ from cdmbundle.operators.contracts import contract_sql
 from cdmbundle.operators.extract import extract, extract_custom_sql, extract_tables, tables_plan
 from cdmbundle.operators.omop import BUILTIN_TABLES, CONTRACTS
 from cdmbundle.operators.reports import Site, data_counts, manifest, manifest_for_file, row_count, version_lookup
-from cdmbundle.plans.bundle import PARTS, SINGLE, export_bundle
+from cdmbundle.plans.bundle import PARTS, SINGLE, bundle_files, export_bundle
 from cdmbundle.plans.verify import bundle_inventory, leak_scan, table_digests, verify_bundle
 from cdmbundle.session import fresh_path, pin_utc
 from cdmbundle.sinks.dialects import REPORT, TABLE
@@ -412,6 +412,26 @@ def leak_scan_of_bundle(spark: SparkSession, root: str, tables: Mapping[str, Dat
     return leak_scan(spark, out, supplied, CONTRACTS)
 
 
+def verify_parts_bundle(spark: SparkSession, root: str, tables: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """Export a bundle in the parts layout, then check every table folder against its extract."""
+    _, out, sources = bundle(spark, root, tables, layout=PARTS)
+    extracts = {name: extract(sources[name], name) for name in BUILTIN_TABLES}
+    return verify_bundle(spark, out, extracts, layout=PARTS)
+
+
+def bundle_overwritten(spark: SparkSession, root: str, tables: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """Export a bundle, export again onto it with overwrite asked for, and list what is published."""
+    _, out, _ = bundle(spark, root, tables)
+    bundle(spark, root, tables, out=out, overwrite=True)
+    return bundle_inventory(spark, out)
+
+
+def bundle_sizes(spark: SparkSession, root: str, tables: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """Export a bundle and list every published file with its size in bytes."""
+    _, out, _ = bundle(spark, root, tables)
+    return bundle_files(spark, out)
+
+
 def inventory(spark: SparkSession, bundle_path: str) -> DataFrame:
     return bundle_inventory(spark, bundle_path)
 

@@ -107,9 +107,18 @@ def join_parts(spark: SparkSession, parts: list[tuple[str, int]], target: str, h
     qualified = fs.qualify(target)
     total = len(header) + sum(size for _, size in parts)
     if fs.scheme == "hdfs":
+        # HDFS joins files by metadata alone, but only non-empty sources that
+        # sit in the target's own folder; concat removes them afterwards.
+        head, _, tail = qualified.rpartition("/")
+        moved = []
+        for i, (src, size) in enumerate(parts):
+            if size:
+                dst = f"{head}/.{tail}.piece-{i:07d}"
+                fs.rename(src, dst)
+                moved.append(dst)
         fs.write_bytes(qualified, header)
-        if parts:
-            fs.concat(qualified, [p for p, _ in parts])
+        if moved:
+            fs.concat(qualified, moved)
         return total
     if fs.scheme != "file":
         raise NotImplementedError(

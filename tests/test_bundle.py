@@ -206,3 +206,21 @@ def test_manifest_from_empty_metadata_has_blank_versions(spark, tables, scratch)
         '|"2024-03-01"|"2024-02-16"|"2024-03-08"'
     )
     assert lines[0].split("|")[7:9] == ['"N3C_PHENOTYPE_YN"', '"N3C_PHENOTYPE_VERSION"']
+
+
+def test_tables_plan_lists_every_output_column_with_source_counts(spark, tables):
+    from cdmbundle.operators.extract import extract_tables, tables_plan
+
+    note_sql = "SELECT note_id, person_id, note_datetime, note_title, note_text FROM note"
+    plan = tables_plan(extract_tables(spark, tables, {"note": note_sql}), tables).collect()
+    assert len(plan) == 188 + 5
+    by_table = {}
+    for r in plan:
+        by_table.setdefault(r.table_name, []).append(r)
+    assert list(by_table)[-1] == "note"
+    device = sorted(by_table["device_exposure"], key=lambda r: r.ordinal)
+    assert [r.ordinal for r in device] == list(range(1, 16)) and device[0].column_name == "DEVICE_EXPOSURE_ID"
+    assert {r.data_type for r in by_table["measurement"] if r.column_name == "measurement_time"} == {"timestamp"}
+    assert {r.data_type for r in by_table["note"] if r.column_name == "note_datetime"} == {"timestamp_ntz"}
+    for name, rows in by_table.items():
+        assert {r.row_count for r in rows} == {tables[name].count()}

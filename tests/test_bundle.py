@@ -224,3 +224,11 @@ def test_tables_plan_lists_every_output_column_with_source_counts(spark, tables)
     assert {r.data_type for r in by_table["note"] if r.column_name == "note_datetime"} == {"timestamp_ntz"}
     for name, rows in by_table.items():
         assert {r.row_count for r in rows} == {tables[name].count()}
+
+
+def test_inventory_of_a_parts_bundle_counts_every_part(spark, tables, meta, scratch):
+    export_bundle(spark, tables, meta, SITE, scratch, layout=PARTS)
+    rows = bundle_inventory(spark, scratch).collect()
+    parts = [r for r in rows if r.file.startswith("DATAFILES/MEASUREMENT/")]
+    assert parts and sum(r.row_count for r in parts) == tables["measurement"].count()
+    assert {r.row_count for r in rows if r.file.endswith(".header")} == {None}

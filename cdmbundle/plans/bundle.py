@@ -105,7 +105,11 @@ def export_bundle(
     staging = _staging_path(out, run_id)
     fs.mkdirs(f"{staging}/DATAFILES")
 
+    group = f"cdmbundle-export-{run_id}"
+
     def write_one(name: str) -> int:
+        # Tag this thread's jobs so a failed run can cancel the writes still in flight.
+        spark.sparkContext.setJobGroup(group, f"export {name}", interruptOnCancel=True)
         ext = extracts[name]
         if layout == SINGLE:
             rows = write_single_file(ext, f"{staging}/{table_file(name)}", TABLE)
@@ -129,6 +133,7 @@ def export_bundle(
         except BaseException:
             for f in futures.values():
                 f.cancel()
+            spark.sparkContext.cancelJobGroup(group)
             raise
 
     counts = dict(written)

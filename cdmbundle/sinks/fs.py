@@ -15,6 +15,11 @@ from urllib.parse import urlparse
 from pyspark.sql import SparkSession
 
 
+# File systems by URI scheme and authority, with the Spark context they belong to;
+# looking one up costs several JVM calls.
+_CACHE: dict[tuple[str, str], tuple[object, object]] = {}
+
+
 @dataclass(frozen=True)
 class FileEntry:
     path: str
@@ -29,10 +34,17 @@ class HadoopFS:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._jvm = spark._jvm
-        conf = spark._jsc.hadoopConfiguration()
-        fs = self._path(path).getFileSystem(conf)
-        if "ChecksumFileSystem" in _class_names(fs):
-            fs = fs.getRawFileSystem()
+        uri = urlparse(path)
+        key = (uri.scheme or "file", uri.netloc)
+        jsc = spark._jsc
+        cached = _CACHE.get(key)
+        if cached is not None and cached[0] is jsc:
+            fs = cached[1]
+        else:
+            fs = self._path(path).getFileSystem(jsc.hadoopConfiguration())
+            if "ChecksumFileSystem" in _class_names(fs):
+                fs = fs.getRawFileSystem()
+            _CACHE[key] = (jsc, fs)
         self._fs = fs
 
     def _path(self, path: str):

@@ -57,7 +57,13 @@ def as_timestamp(col: Column, dtype: T.DataType, lenient: bool = False) -> Colum
     if isinstance(dtype, (T.DateType, T.TimestampNTZType, T.TimestampType)):
         return col.cast(T.TimestampType())
     if isinstance(dtype, T.StringType):
-        return F.try_to_timestamp(col) if lenient else F.to_timestamp(col)
+        parsed = F.try_to_timestamp(col)
+        if lenient:
+            return parsed
+        # Raise whatever the session's ANSI setting: a silently blanked date is data loss.
+        return F.when(
+            col.isNotNull() & parsed.isNull(), F.raise_error(F.concat(F.lit("unconvertible timestamp: "), col))
+        ).otherwise(parsed)
     raise TypeError(f"cannot convert {dtype.simpleString()} to a timestamp")
 
 
@@ -66,7 +72,12 @@ def timestamp_sql(expr: str, dtype: T.DataType, lenient: bool = False) -> str:
     if isinstance(dtype, (T.DateType, T.TimestampNTZType, T.TimestampType)):
         return f"CAST({expr} AS TIMESTAMP)"
     if isinstance(dtype, T.StringType):
-        return f"try_to_timestamp({expr})" if lenient else f"to_timestamp({expr})"
+        if lenient:
+            return f"try_to_timestamp({expr})"
+        return (
+            f"CASE WHEN {expr} IS NOT NULL AND try_to_timestamp({expr}) IS NULL "
+            f"THEN raise_error(concat('unconvertible timestamp: ', {expr})) ELSE try_to_timestamp({expr}) END"
+        )
     raise TypeError(f"cannot convert {dtype.simpleString()} to a timestamp")
 
 

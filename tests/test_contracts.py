@@ -165,9 +165,14 @@ def test_strict_and_lenient_text_dates(spark):
         "observation_period_id long, person_id long, observation_period_start_date string, "
         "observation_period_end_date date, period_type_concept_id long",
     )
-    with pytest.raises(Exception):
-        extract(src, "observation_period").collect()
-    assert extract(src, "observation_period", lenient=True).first()[2] is None
+    for ansi in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        try:
+            with pytest.raises(Exception, match="unconvertible timestamp"):
+                extract(src, "observation_period").collect()
+            assert extract(src, "observation_period", lenient=True).first()[2] is None
+        finally:
+            spark.conf.set("spark.sql.ansi.enabled", "true")
 
 
 def test_project_allowlist_matches_case_and_keeps_spelling(spark):

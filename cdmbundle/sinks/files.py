@@ -8,7 +8,8 @@
   the join is the metadata-only ``concat``; on a local or shared POSIX mount
   every part is copied by its own Spark task to its offset in a
   pre-sized target file (positional writes, so a retried task rewrites the
-  same bytes). Other stores should use the parts layout of the bundle.
+  same bytes). Other stores use their connector's ``concat`` where it has
+  one, and otherwise need the parts layout of the bundle.
 * ``write_report`` writes a small report (a manifest, the counts) as one file
   with a header, in the report dialect.
 """
@@ -121,9 +122,17 @@ def join_parts(spark: SparkSession, parts: list[tuple[str, int]], target: str, h
             fs.concat(qualified, moved)
         return total
     if fs.scheme != "file":
-        raise NotImplementedError(
-            f"joining parts on '{fs.scheme}' storage is not supported; use the parts layout"
-        )
+        # Some object-store connectors implement concat server-side; others do not.
+        fs.write_bytes(qualified, header)
+        sources = [p for p, size in parts if size]
+        if sources:
+            try:
+                fs.concat(qualified, sources)
+            except Exception as err:
+                raise NotImplementedError(
+                    f"'{fs.scheme}' storage cannot join parts ({err}); use the parts layout"
+                ) from err
+        return total
     path = local_path(qualified)
     with open(path, "xb") as f:
         f.write(header)

@@ -6,8 +6,9 @@ files. These reports measure them beforehand. All are aggregates:
 
 * single-pass global aggregates (NULL profile, date order, approximate
   persons) read each table once and merge one small buffer per partition;
-* key and row repeats group on the key (or the whole row) with partial
-  aggregation before the shuffle, so a hot key costs one row per partition;
+* key repeats group on the key with partial aggregation before the
+  shuffle, so a hot key costs one row per partition; row repeats shuffle
+  row hashes and group whole rows only where a hash repeats;
 * dangling references first reduce each referring column to its distinct
   values with their row counts, then anti-join those against the distinct
   target keys, so the join never sees the skew of the raw rows.
@@ -15,12 +16,16 @@ files. These reports measure them beforehand. All are aggregates:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cdmbundle.functions.columns import ident, sql_string
+from cdmbundle.session import fresh_path
 
 
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
@@ -69,27 +74,79 @@ def duplicate_key_report(tables: Mapping[str, DataFrame], keys: Mapping[str, str
     return _union(parts)
 
 
-def duplicate_row_report(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table: rows, distinct rows over every column, and the repeats.
+# Above this many repeated row hashes a table falls back to grouping on whole rows.
+DEFAULT_CANDIDATE_ROWS = 2_000_000
+
+
+def _row_hash_args(df: DataFrame) -> str:
+    """Hash arguments for whole-row equality as grouping sees it.
 
-    Grouping treats NULL as equal to NULL and NaN as equal to NaN; text
-    compares exactly. The grouping is exact (no hashing shortcut).
+    Every field comes with a NULL flag; -0.0 is folded into 0.0, and NaN
+    hashes as one value, so rows that group together hash together.
     """
-    parts = []
-    for name, df in tables.items():
-        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
-        parts.append(
-            per_row.agg(
-                F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
-                F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
-            ).select(
-                F.lit(name).alias("table_name"),
-                "rows",
-                "distinct_rows",
-                (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
-            )
+    args = []
+    for f in df.schema.fields:
+        c = ident(f.name)
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            c = f"IF({c} = 0, CAST(0 AS {f.dataType.simpleString()}), {c})"
+        args.append(f"{c}, {ident(f.name)} IS NULL")
+    return ", ".join(args)
+
+
+def distinct_row_count(df: DataFrame, candidate_rows: int = DEFAULT_CANDIDATE_ROWS) -> tuple[int, int]:
+    """Exact (rows, distinct rows) of ``df``, shuffling row hashes instead of whole rows.
+
+    Rows are counted per 96-bit row hash first. A row whose hash no other
+    row shares is distinct from every other row, so only rows with a
+    repeated hash (true repeats, or a rare collision) are grouped on their
+    whole content, found by a broadcast semi join against the repeated
+    hashes. The set of repeated hashes is written to the shared work folder
+    and counted on the way; above ``candidate_rows`` the table is grouped on
+    whole rows instead.
+    """
+    spark = df.sparkSession
+    args = _row_hash_args(df)
+    hashed = df.selectExpr("*", f"xxhash64({args}) AS _h64", f"hash({args}) AS _h32")
+    per_hash = hashed.groupBy("_h64", "_h32").agg(F.count(F.lit(1)).alias("n"))
+    # One job: write the repeated hashes and count rows, hashes and repeats on the way.
+    seen = Observation(f"row_hashes_{uuid.uuid4().hex[:8]}")
+    repeated_path = fresh_path(spark, "repeated-row-hashes")
+    (
+        per_hash.observe(
+            seen,
+            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
+            F.count(F.lit(1)).cast("bigint").alias("hashes"),
+            F.count(F.when(F.col("n") > 1, F.lit(1))).cast("bigint").alias("shared"),
         )
-    return _union(parts)
+        .where(F.col("n") > 1)
+        .select("_h64", "_h32")
+        .write.parquet(repeated_path)
+    )
+    stats = seen.get
+    rows, hashes, shared = int(stats["rows"]), int(stats["hashes"]), int(stats["shared"])
+    if shared == 0:
+        return rows, hashes
+    if shared > candidate_rows:
+        return rows, df.groupBy(*df.columns).count().count()
+    repeated = spark.read.parquet(repeated_path)
+    candidates = hashed.join(F.broadcast(repeated), ["_h64", "_h32"], "left_semi").drop("_h64", "_h32")
+    exact = candidates.groupBy(*candidates.columns).count().count()
+    return rows, hashes - shared + exact
+
+
+def duplicate_row_report(tables: Mapping[str, DataFrame], candidate_rows: int = DEFAULT_CANDIDATE_ROWS) -> DataFrame:
+    """Per table: rows, distinct rows over every column, and the repeats.
+
+    Equality is grouping equality: NULL equals NULL, NaN equals NaN, and
+    text compares exactly. The counts are exact (see ``distinct_row_count``)
+    and are computed when this is called.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(tables)))) as pool:
+        counts = {name: pool.submit(distinct_row_count, df, candidate_rows) for name, df in tables.items()}
+        rows = [(name, *f.result()) for name, f in counts.items()]
+    rows = [(name, total, distinct, total - distinct) for name, total, distinct in rows]
+    spark = next(iter(tables.values())).sparkSession
+    return spark.createDataFrame(rows, "table_name string, rows bigint, distinct_rows bigint, repeated_rows bigint")
 
 
 # Reference targets: (target table, target key).

@@ -107,6 +107,22 @@ def test_duplicate_reports_on_odd_rows(spark):
     assert (keys.rows, keys.distinct_keys, keys.repeated_keys, keys.extra_rows) == (6, 3, 2, 3)
     rows = Q.duplicate_row_report({"t": df}).first()
     assert (rows.rows, rows.distinct_rows, rows.repeated_rows) == (6, 4, 2)
+    # Above the candidate bound the whole-row grouping gives the same answer.
+    assert Q.distinct_row_count(df, candidate_rows=0) == (6, 4)
+
+
+def test_distinct_rows_fold_negative_zero_and_count_empty_tables(spark):
+    df = spark.createDataFrame([(0.0, "a"), (-0.0, "a"), (1.0, None), (1.0, None), (1.0, "")], "x double, s string")
+    assert Q.distinct_row_count(df) == (5, 3) == (5, df.groupBy("x", "s").count().count())
+    empty = spark.createDataFrame([], "x double")
+    assert Q.distinct_row_count(empty) == (0, 0)
+
+
+def test_distinct_rows_match_whole_row_grouping_on_the_test_tables(spark, data_dir):
+    sf = os.path.join(data_dir, "odd")
+    for table in ("measurement", "observation", "control_map", "drug_exposure"):
+        df = spark.read.parquet(f"{sf}/{table}.parquet")
+        assert Q.distinct_row_count(df) == (df.count(), df.distinct().count()), table
 
 
 def test_dangling_references_count_rows_and_values(spark):

@@ -60,3 +60,19 @@ def test_stream_counts_continue_after_restart(spark, sf001, scratch):
         "DEATH": spark.read.parquet(os.path.join(sf001, "death.parquet")).count(),
         "OBSERVATION": spark.read.parquet(os.path.join(sf001, "observation.parquet")).count(),
     }
+
+
+def test_late_rows_are_exported_not_dropped(spark, sf001, scratch):
+    src = spark.read.parquet(os.path.join(sf001, "measurement.parquet"))
+    contract = CONTRACTS["measurement"]
+    landing, out = scratch + "/landing", scratch + "/out"
+    recent = src.where(F.col("measurement_date") >= "2022-01-01")
+    # Older rows arriving after newer ones, as late records do.
+    late = src.where((F.col("measurement_date") < "2022-01-01") | F.col("measurement_date").isNull())
+    _arrive(_split(spark, recent, scratch + "/recent", 1), landing)
+    start_stream_export(spark, landing, src.schema, contract, out).awaitTermination()
+    _arrive(_split(spark, late, scratch + "/late", 1), landing)
+    start_stream_export(spark, landing, src.schema, contract, out).awaitTermination()
+    back = read_stream_export(spark, out, contract.output_schema(src.schema))
+    assert back.count() == src.count()
+    assert back.where(F.col("measurement_date") < "2022-01-01").count() == late.where(F.col("measurement_date").isNotNull()).count()

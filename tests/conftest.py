@@ -1,5 +1,6 @@
 import os
 import sys
+import tempfile
 import time
 import uuid
 
@@ -35,6 +36,7 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="cdmbundle-warehouse-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from cdmbundle.functions.columns import sql_string
 from cdmbundle.operators.omop import BUILTIN_TABLES, CONTRACTS
@@ -123,6 +124,22 @@ def check_custom_tables(custom: Mapping[str, str | None]) -> dict[str, str]:
     return out
 
 
+def check_writable(extracts: Mapping[str, DataFrame]) -> None:
+    """Every extract has only flat columns the delimited files can hold.
+
+    Arrays, maps, structs and binary values cannot be written as text fields;
+    a site's SQL must flatten them or turn them into text (``to_json``).
+    """
+    bad = [
+        f"{name}.{f.name} ({f.dataType.simpleString()})"
+        for name, df in extracts.items()
+        for f in df.schema.fields
+        if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType, T.BinaryType))
+    ]
+    if bad:
+        raise CustomTableError("columns that a delimited file cannot hold: " + ", ".join(bad))
+
+
 def check_sources(tables: Mapping[str, DataFrame]) -> None:
     """Every built-in table is supplied and has every column its contract keeps."""
     missing = [t for t in BUILTIN_TABLES if t not in tables]
@@ -151,6 +168,7 @@ def extract_tables(
         register_views(tables)
         for name, sql in checked.items():
             out[name] = spark.sql(sql)
+        check_writable({name: out[name] for name in checked})
     return out
 
 

@@ -114,6 +114,8 @@ def test_existing_output_and_bad_custom_tables_fail_before_writing(spark, tables
     for custom in ({"person": "SELECT 1"}, {"note": None}, {" note": "SELECT 1 AS x", "NOTE": "SELECT 2 AS x"}):
         with pytest.raises(CustomTableError):
             export_bundle(spark, tables, meta, SITE, fresh, custom=custom)
+    with pytest.raises(CustomTableError, match="note.ids"):
+        export_bundle(spark, tables, meta, SITE, fresh, custom={"note": "SELECT note_id, array(note_id) AS ids FROM note"})
     broken = dict(tables, death=tables["death"].drop("death_type_concept_id"))
     with pytest.raises(Exception, match="death_type_concept_id"):
         export_bundle(spark, broken, meta, SITE, fresh)

@@ -9,9 +9,10 @@ files. These reports measure them beforehand. All are aggregates:
 * key repeats group on the key with partial aggregation before the
   shuffle, so a hot key costs one row per partition; row repeats shuffle
   row hashes and group whole rows only where a hash repeats;
-* dangling references first reduce each referring column to its distinct
-  values with their row counts, then anti-join those against the distinct
-  target keys, so the join never sees the skew of the raw rows.
+* dangling references scan each referring table once, reduce its reference
+  columns to distinct values with their row counts, then anti-join those
+  against the distinct target keys in one join, so the join never sees the
+  skew of the raw rows.
 """
 
 from __future__ import annotations
@@ -155,6 +156,7 @@ TARGETS: dict[str, tuple[str, str]] = {
     "visit": ("visit_occurrence", "visit_occurrence_id"),
     "provider": ("provider", "provider_id"),
 }
+TARGETS_BY_TABLE = {t: k for t, k in TARGETS.values()}
 
 
 def reference_columns(tables: Mapping[str, DataFrame]) -> list[tuple[str, str, str]]:
@@ -247,9 +249,6 @@ def dangling_reference_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-TARGETS_BY_TABLE = {t: k for t, k in TARGETS.values()}
-
-
 def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table and column: the table's rows and the column's NULLs.
 

@@ -18,9 +18,10 @@ How a run proceeds:
 3. The run stages into a fresh folder beside the output. Tables are written
    concurrently from a small thread pool (each one its own Spark job, with no
    shuffle in any built-in extract), then the counts, and the manifest last.
-4. Only a complete staging folder is published, by renaming it to the output
-   path. A stopped run leaves its staging folder unpublished, so a rerun
-   starts clean and readers never see a manifest before every table is done.
+4. Only a complete staging folder is published: by one rename on HDFS and
+   POSIX disks, file by file with the manifest last on object stores. A
+   stopped run leaves its staging folder unpublished, so a rerun starts clean
+   and readers never see a manifest before every table is done.
 """
 
 from __future__ import annotations
@@ -151,13 +152,35 @@ def export_bundle(
     if fs.exists(out):
         # overwrite=True: keep the previous bundle aside rather than deleting it.
         fs.rename(out, _staging_path(out, run_id).replace(".staging-", ".replaced-"))
-    fs.rename(staging, out)
+    _publish(fs, staging, out)
 
     files = [("MANIFEST.csv", manifest_rows), ("DATA_COUNTS.csv", counts_rows)]
     files += [(table_file(name, layout), rows) for name, rows in written.items()]
     return spark.createDataFrame(files, "file string, row_count bigint")
 
 
+def _publish(fs: HadoopFS, staging: str, out: str) -> None:
+    """Make a complete staged bundle visible at ``out``.
+
+    On HDFS and POSIX disks one folder rename does it atomically. Object
+    stores rename by copying, so there each file is moved on its own and the
+    manifest last: a reader who waits for MANIFEST.csv never sees a partial
+    bundle. The emptied staging folder, made by this run, is removed.
+    """
+    if fs.scheme in ("file", "hdfs"):
+        fs.rename(staging, out)
+        return
+    root = staging.rstrip("/") + "/"
+    files = [e.path for e in fs.list_recursive(staging)]
+    manifest_last = sorted(files, key=lambda p: p.endswith("/MANIFEST.csv"))
+    fs.mkdirs(out)
+    for path in manifest_last:
+        target = f"{out.rstrip('/')}/{path[len(root):]}"
+        fs.mkdirs(target.rpartition("/")[0])
+        fs.rename(path, target)
+    fs.delete(staging)
+
+
 def bundle_files(spark: SparkSession, out: str) -> DataFrame:
     """Every file in a bundle folder, hidden ones included, with its size in bytes."""
     fs = HadoopFS(spark, out)

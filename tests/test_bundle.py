@@ -234,3 +234,30 @@ def test_inventory_of_a_parts_bundle_counts_every_part(spark, tables, meta, scra
     parts = [r for r in rows if r.file.startswith("DATAFILES/MEASUREMENT/")]
     assert parts and sum(r.row_count for r in parts) == tables["measurement"].count()
     assert {r.row_count for r in rows if r.file.endswith(".header")} == {None}
+
+
+def test_object_store_publish_moves_the_manifest_last(spark, scratch):
+    from cdmbundle.plans.bundle import _publish
+    from cdmbundle.sinks.fs import HadoopFS
+
+    class ObjectStoreLike(HadoopFS):
+        moves = []
+
+        @property
+        def scheme(self):
+            return "s3a"
+
+        def rename(self, src, dst):
+            self.moves.append(dst.rsplit("/", 1)[-1])
+            super().rename(src, dst)
+
+    staging = local(scratch) + "-staging"
+    os.makedirs(staging + "/DATAFILES")
+    for name in ("MANIFEST.csv", "DATA_COUNTS.csv", "DATAFILES/PERSON.csv", "DATAFILES/DEATH.csv"):
+        open(os.path.join(staging, name), "w").write("x\n")
+    fs = ObjectStoreLike(spark, scratch)
+    _publish(fs, "file:" + staging, scratch)
+    assert fs.moves[-1] == "MANIFEST.csv" and len(fs.moves) == 4
+    assert sorted(os.listdir(local(scratch))) == ["DATAFILES", "DATA_COUNTS.csv", "MANIFEST.csv"]
+    assert sorted(os.listdir(local(scratch) + "/DATAFILES")) == ["DEATH.csv", "PERSON.csv"]
+    assert not os.path.exists(staging)

@@ -95,8 +95,14 @@ def _read_range(path: str, names: list[str], dialect: Dialect, header_bytes: int
                         strict=True,
                     )
                     width = len(names)
-                    # A damaged record may have too few or too many fields; keep it, padded or cut.
-                    rows = [([v if v != "" else None for v in rec] + [None] * width)[:width] for rec in reader]
+                    rows = []
+                    try:
+                        for rec in reader:
+                            # A damaged record may have too few or too many fields; keep it, padded or cut.
+                            rows.append(([v if v != "" else None for v in rec] + [None] * width)[:width])
+                    except csv.Error:
+                        # A cut-off file ends inside a quoted value: keep the remains as one empty record.
+                        rows.append([None] * width)
                     if rows:
                         yield pd.DataFrame(rows, columns=names, dtype=object)
 

@@ -146,3 +146,18 @@ def test_range_reader_cuts_only_at_record_ends(spark, values):
     for split in (1, 7, 50):
         got = sorted(tuple(r) for r in read_file_ranges(spark, path, df.schema, split_bytes=split).collect())
         assert got == expected
+
+
+def test_range_reader_keeps_a_cut_off_tail_as_a_record(spark, scratch):
+    from cdmbundle.sinks.ranges import read_file_ranges
+
+    # Made-up rows; the file is then cut inside the last quoted value on purpose.
+    df = spark.createDataFrame([(i, f"text {i}\nmore") for i in range(50)], "id long, t string")
+    path = scratch + "/T.csv"
+    write_single_file(df.repartition(4), path)
+    size = os.path.getsize(local(path))
+    with open(local(path), "r+b") as f:
+        f.truncate(size - 4)
+    back = read_file_ranges(spark, path, df.schema, split_bytes=256)
+    assert back.count() == 50
+    assert back.exceptAll(df).count() == 1

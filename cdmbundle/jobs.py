@@ -214,6 +214,13 @@ def date_order(spark: SparkSession, root: str) -> DataFrame:
     return quality.date_order_violations(load(spark, root, list(quality.DATE_SPANS)))
 
 
+def outside_observation(spark: SparkSession, root: str) -> DataFrame:
+    """Events dated outside every observation period of their person, per table."""
+    tables = load(spark, root, list(quality.EVENT_DATES) + ["observation_period"])
+    periods = tables.pop("observation_period")
+    return quality.events_outside_observation(tables, periods)
+
+
 def approx_persons(spark: SparkSession, root: str) -> DataFrame:
     return quality.approx_distinct_persons(load(spark, root, SUPPLIED_PERSON_TABLES + ("note",)))
 
@@ -620,3 +627,20 @@ SELECT measurement_id, person_id, measurement_concept_id,
        CAST(NULL AS VARCHAR) AS value_source_value
 FROM measurement
 """
+
+OUTSIDE_OBSERVATION_SQL = _union_all(
+    [
+        f"""SELECT '{t}' AS table_name,
+       CAST(count(*) AS BIGINT) AS checked_rows,
+       CAST(count(*) FILTER (WHERE NOT EXISTS (
+           SELECT 1 FROM observation_period op
+           WHERE op.person_id = e.person_id
+             AND e.{c} BETWEEN op.observation_period_start_date AND op.observation_period_end_date)) AS BIGINT) AS outside_rows,
+       CAST(count(DISTINCT e.person_id) FILTER (WHERE NOT EXISTS (
+           SELECT 1 FROM observation_period op
+           WHERE op.person_id = e.person_id
+             AND e.{c} BETWEEN op.observation_period_start_date AND op.observation_period_end_date)) AS BIGINT) AS outside_persons
+FROM {t} e WHERE e.person_id IS NOT NULL AND e.{c} IS NOT NULL"""
+        for t, c in quality.EVENT_DATES.items()
+    ]
+)

@@ -321,3 +321,65 @@ def approx_distinct_persons(
             )
         )
     return _union(parts)
+
+
+# The event date checked against observation periods, per table.
+EVENT_DATES: dict[str, str] = {
+    "visit_occurrence": "visit_start_date",
+    "condition_occurrence": "condition_start_date",
+    "drug_exposure": "drug_exposure_start_date",
+    "measurement": "measurement_date",
+    "observation": "observation_date",
+}
+
+
+def events_outside_observation(
+    tables: Mapping[str, DataFrame], periods: DataFrame, dates: Mapping[str, str] = EVENT_DATES
+) -> DataFrame:
+    """Per table: dated rows, rows dated outside every observation period of their person, and those persons.
+
+    A row counts when its person and date are both present; it is outside
+    when no period of that person contains the date (start and end
+    inclusive). A period with a missing end or an end before its start
+    contains nothing. Each table is first reduced to distinct (person, date)
+    pairs with row counts, so a patient with millions of rows joins as at most
+    a few thousand dates; the pairs of all tables are then matched against
+    the periods in one anti join on the person with the date range as its
+    condition.
+    """
+    pairs = _union(
+        [
+            tables[name]
+            .where(F.col("person_id").isNotNull() & F.col(col).isNotNull())
+            .groupBy(F.col("person_id"), F.col(col).alias("event_date"))
+            .agg(F.count(F.lit(1)).alias("n"))
+            .select(F.lit(name).alias("table_name"), "person_id", "event_date", "n")
+            for name, col in dates.items()
+        ]
+    )
+    spans = periods.select(
+        F.col("person_id").alias("span_person_id"),
+        F.col("observation_period_start_date").alias("span_start"),
+        F.col("observation_period_end_date").alias("span_end"),
+    ).where(F.col("span_start").isNotNull() & F.col("span_end").isNotNull() & (F.col("span_end") >= F.col("span_start")))
+    inside = (
+        (pairs["person_id"] == spans["span_person_id"])
+        & (pairs["event_date"] >= spans["span_start"])
+        & (pairs["event_date"] <= spans["span_end"])
+    )
+    outside = pairs.join(spans, inside, "left_anti")
+    # Every pair, the pairs found outside, and a zero row per table, folded by one aggregate.
+    spark = periods.sparkSession
+    zeros = spark.createDataFrame(
+        [(name, None, 0, False) for name in dates], "table_name string, person_id bigint, n bigint, outside boolean"
+    )
+    stacked = (
+        pairs.select("table_name", "person_id", "n", F.lit(False).alias("outside"))
+        .unionByName(outside.select("table_name", "person_id", "n", F.lit(True).alias("outside")))
+        .unionByName(zeros)
+    )
+    return stacked.groupBy("table_name").agg(
+        F.coalesce(F.sum(F.when(~F.col("outside"), F.col("n"))), F.lit(0)).cast("bigint").alias("checked_rows"),
+        F.coalesce(F.sum(F.when(F.col("outside"), F.col("n"))), F.lit(0)).cast("bigint").alias("outside_rows"),
+        F.countDistinct(F.when(F.col("outside"), F.col("person_id"))).cast("bigint").alias("outside_persons"),
+    )

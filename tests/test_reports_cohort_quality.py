@@ -164,3 +164,22 @@ def test_cohort_coverage_matches_semi_join(spark, data_dir):
     m = spark.read.parquet(f"{sf}/measurement.parquet")
     kept = m.join(cohort, "person_id", "left_semi")
     assert got["measurement"] == (m.count(), kept.count(), kept.select("person_id").distinct().count())
+
+
+def test_events_outside_observation_on_edge_rows(spark):
+    d = dt.date
+    # Made-up periods: person 1 has two spans, person 2 a reversed span, person 3 no end, person 4 none.
+    periods = spark.createDataFrame(
+        [(1, d(2020, 1, 1), d(2020, 1, 31)), (1, d(2021, 1, 1), d(2021, 12, 31)), (2, d(2020, 5, 1), d(2020, 4, 1)), (3, d(2020, 1, 1), None)],
+        "person_id long, observation_period_start_date date, observation_period_end_date date",
+    )
+    events = spark.createDataFrame(
+        [(1, d(2020, 1, 1)), (1, d(2020, 1, 31)), (1, d(2020, 6, 1)), (1, d(2020, 6, 1)), (1, d(2021, 3, 3)),
+         (2, d(2020, 4, 15)), (3, d(2020, 2, 1)), (4, d(2020, 2, 1)), (None, d(2020, 2, 1)), (1, None)],
+        "person_id long, measurement_date date",
+    )
+    r = Q.events_outside_observation({"measurement": events}, periods, {"measurement": "measurement_date"}).first()
+    assert (r.checked_rows, r.outside_rows, r.outside_persons) == (8, 5, 4)
+    out = Q.events_outside_observation({"measurement": events}, periods, {"measurement": "measurement_date"})
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan

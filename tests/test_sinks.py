@@ -161,3 +161,28 @@ def test_range_reader_keeps_a_cut_off_tail_as_a_record(spark, scratch):
     back = read_file_ranges(spark, path, df.schema, split_bytes=256)
     assert back.count() == 50
     assert back.exceptAll(df).count() == 1
+
+
+def test_written_measurement_fields_match_the_source(spark, data_dir):
+    from cdmbundle import jobs
+
+    sf = os.path.join(data_dir, "sf0.01")
+    lines = jobs.write_measurement_parts(spark, sf)
+    src = spark.read.parquet(os.path.join(sf, "measurement.parquet"))
+    assert lines.count() == src.count()
+    assert set(lines.dtypes) == {(c, "string") for c in lines.columns}
+    blanked = ["measurement_time", "visit_detail_id", "unit_source_value", "value_source_value"]
+    assert lines.where(F.coalesce(*[F.col(c) for c in blanked]).isNotNull()).count() == 0
+    # Ids, numbers and timestamps read back equal to the source, as a multiset.
+    back = lines.select(
+        F.col("measurement_id").cast("bigint").alias("id"),
+        F.col("value_as_number").cast("double").alias("v"),
+        F.to_timestamp("measurement_datetime", "yyyy-MM-dd HH:mm:ss").alias("ts"),
+    )
+    want = src.select(
+        F.col("measurement_id").alias("id"),
+        F.col("value_as_number").alias("v"),
+        F.date_trunc("second", F.col("measurement_datetime").cast("timestamp")).alias("ts"),
+    )
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+    assert lines.where(~F.col("measurement_datetime").rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")).count() == 0

@@ -168,6 +168,17 @@ def write_single_file(df: DataFrame, path: str, dialect: Dialect = TABLE) -> int
     spark = df.sparkSession
     fs = HadoopFS(spark, path)
     _refuse_existing(fs, path)
+    if df.rdd.getNumPartitions() == 1:
+        # One partition is one task whatever we do: let it write the header too.
+        staging = _sibling(path, "part")
+        rows = write_delimited(df, staging, dialect, header=True)
+        try:
+            parts = part_files(spark, staging)
+            if len(parts) == 1:
+                fs.rename(parts[0][0], path)
+                return rows
+        finally:
+            fs.delete(staging)
     staging = _sibling(path, "parts")
     rows = write_delimited(df, staging, dialect)
     header = (dialect.header_line(df.columns) + "\n").encode("utf-8")

@@ -186,3 +186,16 @@ def test_written_measurement_fields_match_the_source(spark, data_dir):
     )
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
     assert lines.where(~F.col("measurement_datetime").rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")).count() == 0
+
+
+def test_one_partition_and_many_partitions_give_the_same_file(spark, scratch):
+    df = spark.createDataFrame([(1, 'x "y"', "p|q"), (2, None, "  z ")], ["a", 'b"q', "é|d"])
+    one, many = scratch + "/one.csv", scratch + "/many.csv"
+    write_single_file(df.coalesce(1), one)
+    write_single_file(df.repartition(2), many)
+    text_one = open(local(one), encoding="utf-8").read()
+    text_many = open(local(many), encoding="utf-8").read()
+    header = TABLE.header_line(df.columns) + "\n"
+    assert text_one.startswith(header) and text_many.startswith(header)
+    assert sorted(text_one.splitlines()) == sorted(text_many.splitlines())
+    assert sorted(os.listdir(local(scratch))) == ["many.csv", "one.csv"]

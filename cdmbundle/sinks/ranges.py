@@ -53,7 +53,7 @@ def _next_record_start(f, pos: int, size: int) -> int:
     """The first record start at or after ``pos`` (``size`` when there is none)."""
     if pos <= 0:
         return 0
-    # Look back far enough to judge the quote and backslashes before a line feed.
+    # Look back far enough to see the quote and backslashes before a line feed.
     back = min(pos, 4096)
     offset = pos - back
     f.seek(offset)

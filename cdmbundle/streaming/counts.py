@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from cdmbundle.sinks.fs import HadoopFS
+
 
 def start_stream_counts(
     spark: SparkSession,
@@ -62,9 +64,12 @@ def start_stream_counts(
 
 def read_stream_counts(spark: SparkSession, out: str, tables: list[str] | None = None) -> DataFrame:
     """Current counts: the per-batch counts summed per table (0 for a listed table not yet seen)."""
-    batches = spark.read.schema("table_name string, row_count bigint, batch_id bigint").parquet(
-        f"{out.rstrip('/')}/batches"
-    )
+    folder = f"{out.rstrip('/')}/batches"
+    schema = "table_name string, row_count bigint, batch_id bigint"
+    if HadoopFS(spark, folder).exists(folder):
+        batches = spark.read.schema(schema).parquet(folder)
+    else:
+        batches = spark.createDataFrame([], schema)
     totals = batches.groupBy("table_name").agg(F.sum("row_count").cast("bigint").alias("row_count"))
     if not tables:
         return totals

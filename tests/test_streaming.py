@@ -76,3 +76,8 @@ def test_late_rows_are_exported_not_dropped(spark, sf001, scratch):
     back = read_stream_export(spark, out, contract.output_schema(src.schema))
     assert back.count() == src.count()
     assert back.where(F.col("measurement_date") < "2022-01-01").count() == late.where(F.col("measurement_date").isNotNull()).count()
+
+
+def test_counts_before_any_batch_are_zero(spark, scratch):
+    got = {r.table_name: r.row_count for r in read_stream_counts(spark, scratch + "/none", ["death"]).collect()}
+    assert got == {"DEATH": 0}

@@ -29,7 +29,8 @@ LETTER = r"[^\W\d_²³¹]"
 UNIT = re.compile(rf"{BLANK}*(?:{LETTER}+|(?:(?!{LETTER})[^{BLANK}])+)|{BLANK}+")
 #: The same cut in Java's syntax.
 JAVA_UNIT = rf"{BLANK}*(?:\p{{L}}+|[^\p{{L}}{BLANK}]+)|{BLANK}+"
-CACHED_WORDS = 300_000
+CACHED_UNITS = 300_000
+LONG_UNIT = 200
 
 
 @dataclass
@@ -60,7 +61,23 @@ class PieceModel:
         return found
 
     def segment(self, unit: str) -> list[str]:
-        """Cut a unit into pieces: take its lattice edges in order of rank, and merge two neighbours where an edge spans them."""
+        """Cut a unit into pieces: merge the two neighbours that form the best-ranked piece until none do."""
+        if len(unit) > LONG_UNIT:
+            return self._segment_long(unit)
+        rank, none, parts = self.ranks.get, len(self.pieces), list(unit)
+        pairs = [rank(a + b, none) for a, b in zip(unit, unit[1:])]
+        while pairs and (best := min(pairs)) < none:
+            i = pairs.index(best)
+            parts[i] += parts.pop(i + 1)
+            del pairs[i]
+            if i < len(pairs):
+                pairs[i] = rank(parts[i] + parts[i + 1], none)
+            if i:
+                pairs[i - 1] = rank(parts[i - 1] + parts[i], none)
+        return parts
+
+    def _segment_long(self, unit: str) -> list[str]:
+        """The same cut in time proportional to the length: take the lattice's edges by rank, and merge two neighbours that one spans."""
         ranks, size = self.ranks, len(unit)
         edges = [(r, a, b) for a in range(size - 1) for b in range(a + 2, min(size, a + self.longest) + 1) if (r := ranks.get(unit[a:b])) is not None]
         ends = [*range(1, size + 1), 0]
@@ -129,21 +146,25 @@ def encode(text: Column, model: PieceModel, dictionary: dict[str, list[int]] | N
         seen: dict[str, list[int]] = {}
 
         def fresh(word: str) -> list[int]:
-            if len(seen) >= CACHED_WORDS:
-                seen.clear()
-            part = seen[word] = [i for unit in UNIT.findall(word) for i in model.ids(model.segment(unit))]
-            return part
+            found: list[int] = []
+            for unit in UNIT.findall(word):
+                part = seen.get(unit)
+                if part is None:
+                    if len(seen) >= CACHED_UNITS:
+                        seen.clear()
+                    part = seen[unit] = model.ids(model.segment(unit))
+                found += part
+            return found
 
         def ids(value: str | None) -> list[int] | None:
             if not value:
                 return None if value is None else []
             found: list[int] = []
             if "  " in value or BLANK in value or value[0] == " " or value[-1] == " ":
-                for unit in UNIT.findall(BLANK + value.replace(" ", BLANK)):
-                    found += seen.get(unit) or fresh(unit)
+                found = fresh(BLANK + value.replace(" ", BLANK))
             else:
                 for word in value.split(" "):
-                    found += known.get(word) or seen.get(BLANK + word) or fresh(BLANK + word)
+                    found += known.get(word) or fresh(BLANK + word)
             return found
 
         return texts.map(ids)

@@ -17,6 +17,7 @@ import os
 import re
 from dataclasses import dataclass, field
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ LETTER = r"[^\W\d_²³¹]"
 UNIT = re.compile(rf"{BLANK}*(?:{LETTER}+|(?:(?!{LETTER})[^{BLANK}])+)|{BLANK}+")
 #: The same cut in Java's syntax.
 JAVA_UNIT = rf"{BLANK}*(?:\p{{L}}+|[^\p{{L}}{BLANK}]+)|{BLANK}+"
-CACHED_UNITS = 300_000
+CACHED_UNITS = 150_000
 LONG_UNIT = 200
 
 
@@ -156,20 +157,21 @@ def encode(text: Column, model: PieceModel, dictionary: dict[str, list[int]] | N
                 found += part
             return found
 
-        def ids(value: str | None) -> list[int] | None:
+        def ids(value: str | None) -> np.ndarray | None:
             if not value:
-                return None if value is None else []
+                return None if value is None else np.zeros(0, np.int32)
             found: list[int] = []
             if "  " in value or BLANK in value or value[0] == " " or value[-1] == " ":
                 found = fresh(BLANK + value.replace(" ", BLANK))
             else:
                 for word in value.split(" "):
                     found += known.get(word) or fresh(BLANK + word)
-            return found
+            return np.array(found, np.int32)
 
         return texts.map(ids)
 
-    return F.pandas_udf(read, "array<int>")(text)
+    # Spark repeats a deterministic function for every use of its result
+    return F.pandas_udf(read, "array<int>").asNondeterministic()(text)
 
 
 def decode(ids: Column, model: PieceModel) -> Column:

@@ -48,9 +48,8 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives its text back."""
     docs, model = _table(spark, folder, "documents"), pieces.load_model()
-    coded = docs.select("doc_id", "text", pieces.encode_all(docs, model).alias("ids"))
-    restored = pieces.decode(F.col("ids"), model).eqNullSafe(F.col("text"))
-    return coded.select("doc_id", F.size("ids").alias("n_pieces"), "ids", restored.alias("restored"))
+    coded = docs.select("doc_id", pieces.encode_all(docs, model).alias("coded"))
+    return coded.select("doc_id", F.size("coded.ids").alias("n_pieces"), "coded.ids", "coded.restored")
 
 
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,12 +15,14 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import PandasUDFType
 
 from cdmbundle.session import work_dir
 
@@ -32,6 +34,7 @@ UNIT = re.compile(rf"{BLANK}*(?:{LETTER}+|(?:(?!{LETTER})[^{BLANK}])+)|{BLANK}+"
 JAVA_UNIT = rf"{BLANK}*(?:\p{{L}}+|[^\p{{L}}{BLANK}]+)|{BLANK}+"
 CACHED_UNITS = 150_000
 LONG_UNIT = 200
+ROWS_AT_ONCE = 256
 
 
 @dataclass
@@ -139,39 +142,51 @@ def word_dictionary(texts: DataFrame, model: PieceModel, size: int = 200_000, lo
     return {word: [i for unit in UNIT.findall(BLANK + word) for i in parts.get(unit) or model.ids(model.segment(unit))] for word in common.toPandas()["word"]}
 
 
+def _encoder(model: PieceModel, known: dict[str, list[int]]) -> Callable[[str], np.ndarray]:
+    """A function that encodes a text, with a bounded memory of units outside the dictionary."""
+    seen: dict[str, list[int]] = {}
+
+    def fresh(word: str) -> list[int]:
+        found: list[int] = []
+        for unit in UNIT.findall(word):
+            part = seen.get(unit)
+            if part is None:
+                if len(seen) >= CACHED_UNITS:
+                    seen.clear()
+                part = seen[unit] = model.ids(model.segment(unit))
+            found += part
+        return found
+
+    def ids(text: str) -> np.ndarray:
+        found: list[int] = []
+        if "  " in text or BLANK in text or text[:1] in ("", " ") or text[-1] == " ":
+            found = fresh(BLANK + text.replace(" ", BLANK)) if text else found
+        else:
+            for word in text.split(" "):
+                found += known.get(word) or fresh(BLANK + word)
+        return np.array(found, np.int32)
+
+    return ids
+
+
 def encode(text: Column, model: PieceModel, dictionary: dict[str, list[int]] | None = None) -> Column:
-    """Ids (array of int) of each whole text. NULL stays NULL; an empty text has no ids."""
+    """Struct of the ``ids`` (array of int) of each whole text and whether decoding them gives it back (``restored``).
+
+    NULL has NULL ids, an empty text none; both count as restored.
+    """
     known = dictionary or {}
 
-    def read(texts: pd.Series) -> pd.Series:
-        seen: dict[str, list[int]] = {}
-
-        def fresh(word: str) -> list[int]:
-            found: list[int] = []
-            for unit in UNIT.findall(word):
-                part = seen.get(unit)
-                if part is None:
-                    if len(seen) >= CACHED_UNITS:
-                        seen.clear()
-                    part = seen[unit] = model.ids(model.segment(unit))
-                found += part
-            return found
-
-        def ids(value: str | None) -> np.ndarray | None:
-            if not value:
-                return None if value is None else np.zeros(0, np.int32)
-            found: list[int] = []
-            if "  " in value or BLANK in value or value[0] == " " or value[-1] == " ":
-                found = fresh(BLANK + value.replace(" ", BLANK))
-            else:
-                for word in value.split(" "):
-                    found += known.get(word) or fresh(BLANK + word)
-            return np.array(found, np.int32)
-
-        return texts.map(ids)
+    def read(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        ids = _encoder(model, known)
+        for texts in batches:
+            for at in range(0, len(texts), ROWS_AT_ONCE):
+                some = texts.iloc[at : at + ROWS_AT_ONCE]
+                found = [None if text is None else ids(text) for text in some]
+                same = [text is None or model.decode(v.tolist()) == text for text, v in zip(some, found, strict=True)]
+                yield pd.DataFrame({"ids": found, "restored": same})
 
     # Spark repeats a deterministic function for every use of its result
-    return F.pandas_udf(read, "array<int>").asNondeterministic()(text)
+    return F.pandas_udf(read, "ids array<int>, restored boolean", PandasUDFType.SCALAR_ITER).asNondeterministic()(text)
 
 
 def decode(ids: Column, model: PieceModel) -> Column:
@@ -180,5 +195,5 @@ def decode(ids: Column, model: PieceModel) -> Column:
 
 
 def encode_all(docs: DataFrame, model: PieceModel, text: str = "text", dictionary_size: int = 200_000) -> Column:
-    """The column that encodes ``text`` of ``docs``, with the dictionary of their own frequent words."""
+    """The column of ``encode`` for ``text`` of ``docs``, with the dictionary of their own frequent words."""
     return encode(F.col(text), model, word_dictionary(docs.select(text), model, dictionary_size))

@@ -178,5 +178,6 @@ def read_archives(archives: DataFrame) -> DataFrame:
                         yield pd.DataFrame(rows, columns=names).astype({"record_id": "Int64", "refers_to": "Int64"})
 
     places = archives.select("path").repartition(F.col("path")).mapInPandas(locate, "path string, at long, length long")
-    blocks = F.floor(F.col("at") / (8 << 20))
-    return places.repartition("path", blocks).mapInPandas(fetch, RECORDS)
+    # a set number of tasks: the places are small, what is read from them isn't
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return places.repartition(tasks, "path", F.floor(F.col("at") / (8 << 20))).mapInPandas(fetch, RECORDS)

@@ -53,7 +53,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add the piece ids of every text."""
-    return docs.withColumn("ids", pieces.encode_all(docs, pieces.load_model()))
+    return docs.withColumn("ids", pieces.encode_all(docs, pieces.load_model())["ids"])
 
 
 STAGES = [

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from cdmbundle.session import work_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
-GROUP = 20_000
+GROUP = 2_000
 FAN_IN = 64
 
 

@@ -22,7 +22,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import PandasUDFType
 
 from cdmbundle.session import work_dir
 
@@ -186,7 +185,7 @@ def encode(text: Column, model: PieceModel, dictionary: dict[str, list[int]] | N
                 yield pd.DataFrame({"ids": found, "restored": same})
 
     # Spark repeats a deterministic function for every use of its result
-    return F.pandas_udf(read, "ids array<int>, restored boolean", PandasUDFType.SCALAR_ITER).asNondeterministic()(text)
+    return F.pandas_udf(read, "ids array<int>, restored boolean").asNondeterministic()(text)
 
 
 def decode(ids: Column, model: PieceModel) -> Column:

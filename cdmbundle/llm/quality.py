@@ -100,14 +100,14 @@ def train(samples: list[tuple[np.ndarray, np.ndarray, int]], width: int = 8, epo
 
 
 def _counts(texts: pd.Series) -> pd.Series:
-    """The table rows of each text and their shares, packed as one array of doubles."""
+    """The table rows of each text and their shares, packed as one array; row numbers are exact in single precision."""
     packed = []
     for text in texts:
         total = np.zeros(BUCKETS)
         for block in _blocks(text or b""):
             total += np.bincount(features(block), minlength=BUCKETS)
         rows = np.flatnonzero(total)
-        packed.append(np.concatenate([rows, total[rows] / max(total.sum(), 1)]))
+        packed.append(np.concatenate([rows, total[rows] / max(total.sum(), 1)]).astype(np.float32))
     return pd.Series(packed)
 
 
@@ -123,7 +123,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 1500, text:
         picked = some if picked is None else picked.union(some)
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("binary").alias("t")).where("t IS NOT NULL")
     # at most 2 * per_class ids
-    found = texts.join(F.broadcast(picked), "id").select("id", "y", F.pandas_udf(_counts, "array<double>")("t").alias("f")).toPandas()
+    found = texts.join(F.broadcast(picked), "id").select("id", "y", F.pandas_udf(_counts, "array<float>")("t").alias("f")).toPandas()
     found = found.sort_values(["id", "y"])
     samples = [(f[: len(f) // 2].astype(np.int64), f[len(f) // 2 :].astype(np.float32), int(y)) for f, y in zip(map(np.asarray, found["f"]), found["y"], strict=True)]
     return train(samples)

@@ -13,6 +13,7 @@ texts are scored at the speed of a table lookup.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -123,10 +124,16 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 1500, text:
         picked = some if picked is None else picked.union(some)
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("binary").alias("t")).where("t IS NOT NULL")
     # at most 2 * per_class ids
-    found = texts.join(F.broadcast(picked), "id").select("id", "y", F.pandas_udf(_counts, "array<float>")("t").alias("f")).toPandas()
-    found = found.sort_values(["id", "y"])
-    samples = [(f[: len(f) // 2].astype(np.int64), f[len(f) // 2 :].astype(np.float32), int(y)) for f, y in zip(map(np.asarray, found["f"]), found["y"], strict=True)]
-    return train(samples)
+    sample = texts.join(F.broadcast(picked), "id").select("id", "y", F.pandas_udf(_counts, "array<float>")("t").alias("f"))
+    # one task fits the bounded sample, so that only the model reaches the driver
+    model = sample.repartition(1).mapInPandas(_fit, "odds array<float>, bias double").toPandas()
+    return QualityModel(np.asarray(model["odds"][0], np.float32), float(model["bias"][0]))
+
+
+def _fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    rows = sorted((row for batch in batches for row in zip(batch["id"], batch["y"], batch["f"], strict=True)), key=lambda row: (row[0], row[1], len(row[2])))
+    model = train([(f[: len(f) // 2].astype(np.int64), f[len(f) // 2 :], int(y)) for _, y, f in rows])
+    yield pd.DataFrame({"odds": [model.odds], "bias": [model.bias]})
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:

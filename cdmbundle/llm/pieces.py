@@ -38,10 +38,12 @@ ROWS_AT_ONCE = 256
 
 @dataclass
 class PieceModel:
-    """Pieces by id; ``ranks`` holds the pieces that texts are made of, ``raw`` the id of each single byte."""
+    """Pieces by id; ``ranks`` orders the pieces that texts are made of, best first, ``numbers`` has their ids in that
+    order, and ``raw`` the id of each single byte."""
 
     pieces: list[str]
     ranks: dict[str, int]
+    numbers: list[int]
     raw: list[int]
     longest: int = field(init=False)
     #: The text of each id, None for a byte that is only part of a character.
@@ -60,7 +62,7 @@ class PieceModel:
         found: list[int] = []
         for part in parts:
             known = self.ranks.get(part)
-            found.extend([known] if known is not None else [self.raw[b] for b in part.encode("utf-8", "surrogatepass")])
+            found.extend([self.numbers[known]] if known is not None else [self.raw[b] for b in part.encode("utf-8", "surrogatepass")])
         return found
 
     def segment(self, unit: str) -> list[str]:
@@ -106,8 +108,9 @@ def load_model(path: str | None = None) -> PieceModel:
     model = SentencePieceProcessor(model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     every = range(model.get_piece_size())
     pieces = [model.id_to_piece(i) for i in every]
-    usable = {pieces[i]: i for i in every if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))}
-    return PieceModel(pieces, usable, [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
+    # runs of blanks come first by id, but last by score
+    usable = sorted((i for i in every if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))), key=lambda i: (-model.get_score(i), i))
+    return PieceModel(pieces, {pieces[i]: n for n, i in enumerate(usable)}, usable, [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
 
 
 def lattice_paths(units: DataFrame, model: PieceModel) -> DataFrame:

@@ -42,7 +42,7 @@ from cdmbundle.sinks.files import (
     write_single_file,
 )
 from cdmbundle.sinks.fs import HadoopFS
-from cdmbundle.sinks.ranges import read_table_file
+from cdmbundle.sinks.records import read_table_file
 from cdmbundle.sources.tables import Source, scan_table
 
 # The worked example: a site whose name carries an apostrophe, exporting on 2024-03-01.
@@ -314,7 +314,7 @@ def write_observation_file(spark: SparkSession, root: str) -> DataFrame:
     fs = HadoopFS(spark, folder)
     files = len(fs.list_recursive(folder))
     header = fs.read_first_line(path)
-    records = read_table_file(spark, path, as_text_schema(ext.schema), header=True)
+    records = read_table_file(spark, path, ext.columns)
     return records.agg(F.count(F.lit(1)).cast("bigint").alias("data_rows")).select(
         F.lit("OBSERVATION").alias("table_name"),
         F.lit(files).cast("int").alias("file_count"),

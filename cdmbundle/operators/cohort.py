@@ -101,7 +101,8 @@ def cohort_coverage(tables: Mapping[str, DataFrame], cohort: DataFrame) -> DataF
     Each table is first reduced to one row per person with its row count
     (partial aggregation before the shuffle, so a patient with millions of
     rows costs one row per partition). The per-person counts of all tables are
-    stacked and matched to the cohort in a single join on distinct keys.
+    stacked and matched to the cohort in a single join on distinct keys. An
+    empty table has a row of zeros.
     """
     per_person = None
     for name, df in tables.items():
@@ -117,8 +118,10 @@ def cohort_coverage(tables: Mapping[str, DataFrame], cohort: DataFrame) -> DataF
     )
     flagged = per_person.join(members, per_person["person_id"] == members["member_id"], "left")
     inside = F.coalesce(F.col("in_cohort"), F.lit(False))
-    return flagged.groupBy("table_name").agg(
+    found = flagged.groupBy("table_name").agg(
         F.sum("n").cast("bigint").alias("source_rows"),
         F.coalesce(F.sum(F.when(inside, F.col("n"))), F.lit(0)).cast("bigint").alias("cohort_rows"),
         F.count(F.when(inside, F.lit(1))).cast("bigint").alias("cohort_persons"),
     )
+    names = cohort.sparkSession.createDataFrame([(name.lower(),) for name in tables], "table_name string")
+    return names.join(found, "table_name", "left").fillna(0)

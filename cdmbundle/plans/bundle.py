@@ -29,7 +29,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,16 +125,19 @@ def export_bundle(
             on_table_written(name, rows)
         return rows
 
-    written: dict[str, int] = {}
     with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
         futures = {name: pool.submit(write_one, name) for name in extracts}
         try:
-            for name, future in futures.items():
-                written[name] = future.result()
+            # A failed table ends the run at once, whichever is still being written.
+            for future in wait(futures.values(), return_when=FIRST_EXCEPTION).done:
+                future.result()
+            written = {name: future.result() for name, future in futures.items()}
         except BaseException:
             for f in futures.values():
                 f.cancel()
             spark.sparkContext.cancelJobGroup(group)
+            wait(futures.values())
+            fs.delete(staging)
             raise
 
     counts = dict(written)

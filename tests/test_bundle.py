@@ -105,6 +105,20 @@ def test_bundle_layout_and_verification(spark, tables, meta, scratch):
     assert not result["DEATH"].ok and not result["DEATH"].digest_match
     assert result["MEASUREMENT"].ok
 
+    # A made-up name in a blanked column, an extra field, a renamed column and a cut-off end.
+    provider = local(scratch) + "/DATAFILES/PROVIDER.csv"
+    whole = open(provider, encoding="utf-8").read()
+    lines = whole.split("\n")
+    blank = lines[1].index('""')
+    damaged = [lines[1][:blank] + '"Dr Made Up"' + lines[1][blank + 2 :], lines[1] + '|"more"']
+    files = ["\n".join([lines[0], line, *lines[2:]]) for line in damaged]
+    for text in [*files, whole.replace("provider_name", "provider_note", 1), whole[:-9]]:
+        assert text != whole
+        open(provider, "w", encoding="utf-8").write(text)
+        assert not verify_bundle(spark, scratch, {"provider": extracts["provider"]}).first().ok
+    open(provider, "w", encoding="utf-8").write(whole)
+    assert verify_bundle(spark, scratch, {"provider": extracts["provider"]}).first().ok
+
 
 def test_existing_output_and_bad_custom_tables_fail_before_writing(spark, tables, meta, scratch):
     os.makedirs(local(scratch))

@@ -112,19 +112,17 @@ def test_table_dialect_roundtrip_loses_only_outer_space(spark, tmp_path_factory,
     assert sorted(tuple(r) for r in back.collect()) == expected
 
 
-def test_range_reader_matches_spark_reader_on_free_text(spark, data_dir, scratch):
+def test_records_of_free_text_match_the_extract(spark, data_dir, scratch):
     from cdmbundle.operators.extract import extract
-    from cdmbundle.sinks.ranges import read_file_ranges
+    from cdmbundle.sinks.records import as_records, read_records, read_table_file
 
-    src = spark.read.parquet(os.path.join(data_dir, "sf0.01", "observation.parquet"))
-    ext = extract(src, "observation")
+    ext = extract(spark.read.parquet(os.path.join(data_dir, "sf0.01", "observation.parquet")), "observation")
     path = scratch + "/OBSERVATION.csv"
     write_single_file(ext.repartition(7), path)
-    spark_read = read_delimited(spark, path, ext.schema, TABLE, header=True)
-    for split in (997, 65536):
-        ranged = read_file_ranges(spark, path, ext.schema, split_bytes=split)
-        assert ranged.count() == src.count()
-        assert ranged.exceptAll(spark_read).count() == 0 and spark_read.exceptAll(ranged).count() == 0
+    found, wanted = read_records(spark, path), as_records(ext)
+    assert found.exceptAll(wanted).count() == 1 and wanted.exceptAll(found).count() == 0  # the header line
+    fields = read_table_file(spark, path, ext.columns).select("value_as_string")
+    assert fields.exceptAll(read_delimited(spark, path, ext.schema, TABLE, header=True).select("value_as_string")).count() == 0
 
 
 tricky_text = st.one_of(
@@ -135,32 +133,15 @@ tricky_text = st.one_of(
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(values=st.lists(tricky_text, min_size=1, max_size=12))
-def test_range_reader_cuts_only_at_record_ends(spark, values):
+def test_records_are_cut_only_at_their_ends(spark, values):
     from cdmbundle.session import fresh_path
-    from cdmbundle.sinks.ranges import read_file_ranges
+    from cdmbundle.sinks.records import as_records, header_record, read_records
 
-    df = spark.createDataFrame([(i, v, v) for i, v in enumerate(values)], "id long, v string, w string")
-    path = fresh_path(spark, "ranges") + "/T.csv"
+    df = spark.createDataFrame([(v, i, v) for i, v in enumerate(values)], "v string, id long, w string")
+    path = fresh_path(spark, "records") + "/T.csv"
     write_single_file(df.repartition(3), path)
-    expected = sorted(tuple(r) for r in dialect_image(df).collect())
-    for split in (1, 7, 50):
-        got = sorted(tuple(r) for r in read_file_ranges(spark, path, df.schema, split_bytes=split).collect())
-        assert got == expected
-
-
-def test_range_reader_keeps_a_cut_off_tail_as_a_record(spark, scratch):
-    from cdmbundle.sinks.ranges import read_file_ranges
-
-    # Made-up rows; the file is then cut inside the last quoted value on purpose.
-    df = spark.createDataFrame([(i, f"text {i}\nmore") for i in range(50)], "id long, t string")
-    path = scratch + "/T.csv"
-    write_single_file(df.repartition(4), path)
-    size = os.path.getsize(local(path))
-    with open(local(path), "r+b") as f:
-        f.truncate(size - 4)
-    back = read_file_ranges(spark, path, df.schema, split_bytes=256)
-    assert back.count() == 50
-    assert back.exceptAll(df).count() == 1
+    expected = sorted([header_record(df.columns), *(r.record for r in as_records(df).collect())])
+    assert sorted(r.record for r in read_records(spark, path).collect()) == expected
 
 
 def test_written_measurement_fields_match_the_source(spark, data_dir):

@@ -47,38 +47,36 @@ def project_allowlist(df: DataFrame, columns: Sequence[str], table: str = "sourc
     return df.select([F.col(src).alias(out) for src, out in zip(resolved, columns)])
 
 
-def as_timestamp(col: Column, dtype: T.DataType, lenient: bool = False) -> Column:
-    """A date, naive datetime or text value as a timestamp.
+ISO_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATETIME = "^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?$"
+
+
+def timestamp_sql(expr: str, dtype: T.DataType, lenient: bool = False, with_time: bool = False) -> str:
+    """A date, naive datetime or text value as a timestamp, as a SQL expression over ``expr``.
 
     A date becomes midnight and a naive datetime keeps its wall-clock value
-    (in the session zone, which exports pin to UTC). Text must parse: in
-    strict mode a malformed value fails the query, in lenient mode it is NULL.
+    (in the session zone, which exports pin to UTC). Text must be a real date
+    written ``yyyy-MM-dd``, or, ``with_time``, may also have a time of day;
+    surrounding spaces are ignored. Any other text fails the query in strict
+    mode and is NULL in lenient mode.
     """
-    if isinstance(dtype, (T.DateType, T.TimestampNTZType, T.TimestampType)):
-        return col.cast(T.TimestampType())
-    if isinstance(dtype, T.StringType):
-        parsed = F.try_to_timestamp(col)
-        if lenient:
-            return parsed
-        # Raise whatever the session's ANSI setting: a silently blanked date is data loss.
-        return F.when(
-            col.isNotNull() & parsed.isNull(), F.raise_error(F.concat(F.lit("unconvertible timestamp: "), col))
-        ).otherwise(parsed)
-    raise TypeError(f"cannot convert {dtype.simpleString()} to a timestamp")
-
-
-def timestamp_sql(expr: str, dtype: T.DataType, lenient: bool = False) -> str:
-    """``as_timestamp`` as a SQL expression over ``expr``."""
     if isinstance(dtype, (T.DateType, T.TimestampNTZType, T.TimestampType)):
         return f"CAST({expr} AS TIMESTAMP)"
-    if isinstance(dtype, T.StringType):
-        if lenient:
-            return f"try_to_timestamp({expr})"
-        return (
-            f"CASE WHEN {expr} IS NOT NULL AND try_to_timestamp({expr}) IS NULL "
-            f"THEN raise_error(concat('unconvertible timestamp: ', {expr})) ELSE try_to_timestamp({expr}) END"
-        )
-    raise TypeError(f"cannot convert {dtype.simpleString()} to a timestamp")
+    if not isinstance(dtype, T.StringType):
+        raise TypeError(f"cannot convert {dtype.simpleString()} to a timestamp")
+    text = f"trim({expr})"
+    timed = f" WHEN {text} RLIKE '{ISO_DATETIME}' THEN try_to_timestamp({text})" if with_time else ""
+    parsed = f"CASE WHEN {text} RLIKE '{ISO_DATE}' THEN try_to_timestamp({text}, 'yyyy-MM-dd'){timed} END"
+    if lenient:
+        return parsed
+    # Raise whatever the session's ANSI setting: a silently blanked date is data loss.
+    failed = f"raise_error(concat('unconvertible timestamp: ', {expr}))"
+    return f"CASE WHEN {expr} IS NOT NULL AND ({parsed}) IS NULL THEN {failed} ELSE {parsed} END"
+
+
+def has_time(column: str) -> bool:
+    """Whether a column holds times of day by its name, as ``visit_start_datetime`` does."""
+    return column.lower().endswith("time")
 
 
 def normalize_timestamps(
@@ -88,11 +86,11 @@ def normalize_timestamps(
     require_columns(df, columns)
     wanted = {c.lower() for c in columns}
     types = {f.name: f.dataType for f in df.schema.fields}
-    return df.select(
-        [
-            as_timestamp(F.col(name), types[name], lenient).alias(name)
+    return df.selectExpr(
+        *[
+            f"{timestamp_sql(ident(name), types[name], lenient, has_time(name))} AS {ident(name)}"
             if name.lower() in wanted
-            else F.col(name)
+            else ident(name)
             for name in df.columns
         ]
     )
@@ -124,9 +122,6 @@ def redact_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return df.select(out)
 
 
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-
-
 def text_date(col: Column) -> Column:
     """Lenient conversion of a text date to a midnight timestamp.
 

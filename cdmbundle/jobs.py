@@ -11,8 +11,11 @@ site settings and run date are the defaults of the manifest jobs.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+import secrets
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,11 +28,13 @@ from cdmbundle.functions.columns import (
 )
 from cdmbundle.operators import cohort as cohort_ops
 from cdmbundle.operators import quality
-from cdmbundle.operators.contracts import contract_sql
+from cdmbundle.operators.contracts import TIMESTAMP, contract_sql
+from cdmbundle.operators.eras import CONDITION_ERA_COLUMNS, DRUG_ERA_COLUMNS, build_condition_eras, build_drug_eras
 from cdmbundle.operators.extract import extract, extract_custom_sql, extract_tables, tables_plan
 from cdmbundle.operators.omop import BUILTIN_TABLES, CONTRACTS
 from cdmbundle.operators.reports import Site, data_counts, manifest, manifest_for_file, row_count, version_lookup
-from cdmbundle.plans.bundle import PARTS, SINGLE, bundle_files, export_bundle
+from cdmbundle.operators.shift import DateShift
+from cdmbundle.plans.bundle import PARTS, SINGLE, bundle_files, export_bundle, table_file
 from cdmbundle.plans.verify import bundle_inventory, leak_scan, table_digests, verify_bundle
 from cdmbundle.session import fresh_path, pin_utc
 from cdmbundle.sinks.dialects import REPORT, TABLE
@@ -42,8 +47,8 @@ from cdmbundle.sinks.files import (
     write_single_file,
 )
 from cdmbundle.sinks.fs import HadoopFS
-from cdmbundle.sinks.records import read_table_file
-from cdmbundle.sources.tables import Source, scan_table
+from cdmbundle.sinks.records import header_columns, read_table_file
+from cdmbundle.sources.tables import Source, scan_table, scan_tables
 
 # The worked example: a site whose name carries an apostrophe, exporting on 2024-03-01.
 EXAMPLE_SITE = Site(
@@ -440,6 +445,77 @@ def bundle_sizes(spark: SparkSession, root: str, tables: Mapping[str, DataFrame]
     return bundle_files(spark, out)
 
 
+def bundle_lenient_dates(spark: SparkSession, root: str, tables: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """Export a source with text dates leniently, counting the dates lost; a strict export of it must fail if there are any."""
+    files, _, sources = bundle(spark, root, tables, lenient=True)
+    lost = {table_file(name): CONTRACTS[name].lost_dates(sources[name]).first()[0] for name in BUILTIN_TABLES}
+    strict = fresh_path(spark, "strict-bundle")
+    try:
+        bundle(spark, root, tables, out=strict)
+    except PySparkException:
+        if not any(lost.values()):
+            raise
+    published = HadoopFS(spark, strict).exists(strict)
+    if published and any(lost.values()):
+        raise RuntimeError(f"a strict export accepted unconvertible dates: {lost}")
+    blanked = spark.createDataFrame(list(lost.items()), "file string, dates_blanked long")
+    return files.join(blanked, "file", "left").fillna(0, ["dates_blanked"])
+
+
+def bundle_shifted_dates(
+    spark: SparkSession, root: str, tables: Mapping[str, DataFrame] | None = None, key: str | None = None
+) -> DataFrame:
+    """Export with shifted dates; return each person's rows, first and last date in every delivered table.
+
+    Without a site ``key`` the offsets are drawn anew for this bundle.
+    """
+    shift = DateShift(key or secrets.token_hex(32))
+    _, out, _ = bundle(spark, root, tables, lenient=True, shift=shift)
+    dated = []
+    for name in BUILTIN_TABLES:
+        columns = CONTRACTS[name].columns
+        dates = [c.name for c in columns if c.treatment == TIMESTAMP]
+        if dates and any(c.name.lower() == "person_id" for c in columns):
+            rows = read_table_file(spark, f"{out}/{table_file(name)}", CONTRACTS[name].output_names)
+            day = F.col(dates[0]).substr(1, 10).cast("date").alias("day")
+            dated.append(rows.select(F.lit(name.upper()).alias("table_name"), F.col("person_id").cast("long").alias("person_id"), day))
+    return reduce(DataFrame.union, dated).groupBy("table_name", "person_id").agg(
+        F.count(F.lit(1)).alias("row_count"), F.min("day").alias("first_date"), F.max("day").alias("last_date")
+    )
+
+
+def bundle_with_site_tables(spark: SparkSession, clinical: Source, cohort: Source, site_tables: Sequence[str]) -> DataFrame:
+    """Export the built-in tables and whole ``site_tables`` from two data sets; list each file's rows and persons."""
+    pin_utc(spark)
+    tables = scan_tables(spark, clinical, [*BUILTIN_TABLES, *site_tables])
+    meta = scan_table(spark, cohort, "pre_cohort")
+    custom = {name: f"SELECT * FROM {name}" for name in site_tables}
+    out = fresh_path(spark, "site-bundle")
+    files = export_bundle(spark, tables, meta, EXAMPLE_SITE, out, custom=custom, run_date=EXAMPLE_RUN_DATE, lenient=True)
+    counted = []
+    for name in tables:
+        path = f"{out}/{table_file(name)}"
+        columns = header_columns(spark, path)
+        if any(c.lower() == "person_id" for c in columns):
+            persons = read_table_file(spark, path, columns).agg(F.countDistinct("person_id").alias("persons"))
+            counted.append(persons.select(F.lit(table_file(name)).alias("file"), "persons"))
+    return files.join(reduce(DataFrame.union, counted), "file", "left")
+
+
+def era_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Build and write the drug_era and condition_era tables, and return all their eras."""
+    drugs, conditions = fresh_path(spark, "drug-era"), fresh_path(spark, "condition-era")
+    build_drug_eras(scan_table(spark, _source(root), "drug_exposure")).write.parquet(drugs)
+    build_condition_eras(scan_table(spark, _source(root), "condition_occurrence")).write.parquet(conditions)
+
+    def written(path: str, kind: str, names: Mapping[str, str]) -> DataFrame:
+        columns = [F.col(c).alias(name) for name, c in names.items()]
+        return spark.read.parquet(path).select(F.lit(kind).alias("era_type"), "person_id", *columns)
+
+    without_gaps = written(conditions, "condition", CONDITION_ERA_COLUMNS).withColumn("gap_days", F.lit(None).cast("long"))
+    return written(drugs, "drug", DRUG_ERA_COLUMNS).unionByName(without_gaps)
+
+
 def inventory(spark: SparkSession, bundle_path: str) -> DataFrame:
     return bundle_inventory(spark, bundle_path)
 

@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from cdmbundle.functions.columns import ident, require_columns, timestamp_sql
+from cdmbundle.functions.columns import has_time, ident, require_columns, resolve, timestamp_sql
 
 KEEP = "keep"
 TIMESTAMP = "timestamp"
@@ -90,11 +90,24 @@ class TableContract:
                 continue
             src = resolved[spec.name]
             if spec.treatment == TIMESTAMP:
-                exprs.append(f"{timestamp_sql(ident(src), types[src], lenient)} AS {out}")
+                exprs.append(f"{timestamp_sql(ident(src), types[src], lenient, has_time(spec.name))} AS {out}")
             else:
                 exprs.append(f"{ident(src)} AS {out}")
         return df.selectExpr(*exprs)
 
+    def lost_dates(self, df: DataFrame) -> DataFrame:
+        """One row, ``dates_blanked``: how many text dates the lenient conversion turns into NULL."""
+        types = {f.name: f.dataType for f in df.schema.fields}
+        stamped = {c.name: resolve(df, c.name) for c in self.columns if c.treatment == TIMESTAMP}
+        lost = [
+            f"count_if({ident(src)} IS NOT NULL AND ({timestamp_sql(ident(src), types[src], True, has_time(name))}) IS NULL)"
+            for name, src in stamped.items()
+            if isinstance(types[src], T.StringType)
+        ]
+        if not lost:
+            return df.sparkSession.range(1).selectExpr("0L AS dates_blanked")
+        return df.selectExpr(f"{' + '.join(lost)} AS dates_blanked")
+
     def output_schema(self, source_schema: T.StructType) -> T.StructType:
         """The extract's schema for a source schema, without running anything."""
         by_lower = {f.name.lower(): f for f in source_schema.fields}

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cdmbundle.functions.columns import ident, sql_string
+from cdmbundle.operators.eras import merge_spans
 from cdmbundle.session import fresh_path
 
 
@@ -75,10 +76,6 @@ def duplicate_key_report(tables: Mapping[str, DataFrame], keys: Mapping[str, str
     return _union(parts)
 
 
-# Above this many repeated row hashes a table falls back to grouping on whole rows.
-DEFAULT_CANDIDATE_ROWS = 2_000_000
-
-
 def _row_hash_args(df: DataFrame) -> str:
     """Hash arguments for whole-row equality as grouping sees it.
 
@@ -94,16 +91,15 @@ def _row_hash_args(df: DataFrame) -> str:
     return ", ".join(args)
 
 
-def distinct_row_count(df: DataFrame, candidate_rows: int = DEFAULT_CANDIDATE_ROWS) -> tuple[int, int]:
+def distinct_row_count(df: DataFrame) -> tuple[int, int]:
     """Exact (rows, distinct rows) of ``df``, shuffling row hashes instead of whole rows.
 
     Rows are counted per 96-bit row hash first. A row whose hash no other
     row shares is distinct from every other row, so only rows with a
     repeated hash (true repeats, or a rare collision) are grouped on their
-    whole content, found by a broadcast semi join against the repeated
-    hashes. The set of repeated hashes is written to the shared work folder
-    and counted on the way; above ``candidate_rows`` the table is grouped on
-    whole rows instead.
+    whole content, found by a semi join against the repeated hashes. Those are
+    written to the shared work folder, so Spark knows their size when it plans
+    the join, and counted on the way.
     """
     spark = df.sparkSession
     args = _row_hash_args(df)
@@ -127,15 +123,13 @@ def distinct_row_count(df: DataFrame, candidate_rows: int = DEFAULT_CANDIDATE_RO
     rows, hashes, shared = int(stats["rows"]), int(stats["hashes"]), int(stats["shared"])
     if shared == 0:
         return rows, hashes
-    if shared > candidate_rows:
-        return rows, df.groupBy(*df.columns).count().count()
     repeated = spark.read.parquet(repeated_path)
-    candidates = hashed.join(F.broadcast(repeated), ["_h64", "_h32"], "left_semi").drop("_h64", "_h32")
+    candidates = hashed.join(repeated, ["_h64", "_h32"], "left_semi").drop("_h64", "_h32")
     exact = candidates.groupBy(*candidates.columns).count().count()
     return rows, hashes - shared + exact
 
 
-def duplicate_row_report(tables: Mapping[str, DataFrame], candidate_rows: int = DEFAULT_CANDIDATE_ROWS) -> DataFrame:
+def duplicate_row_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table: rows, distinct rows over every column, and the repeats.
 
     Equality is grouping equality: NULL equals NULL, NaN equals NaN, and
@@ -143,7 +137,7 @@ def duplicate_row_report(tables: Mapping[str, DataFrame], candidate_rows: int =
     and are computed when this is called.
     """
     with ThreadPoolExecutor(max_workers=max(1, min(8, len(tables)))) as pool:
-        counts = {name: pool.submit(distinct_row_count, df, candidate_rows) for name, df in tables.items()}
+        counts = {name: pool.submit(distinct_row_count, df) for name, df in tables.items()}
         rows = [(name, *f.result()) for name, f in counts.items()]
     rows = [(name, total, distinct, total - distinct) for name, total, distinct in rows]
     spark = next(iter(tables.values())).sparkSession
@@ -343,9 +337,8 @@ def events_outside_observation(
     inclusive). A period with a missing end or an end before its start
     contains nothing. Each table is first reduced to distinct (person, date)
     pairs with row counts, so a patient with millions of rows joins as at most
-    a few thousand dates; the pairs of all tables are then matched against
-    the periods in one anti join on the person with the date range as its
-    condition.
+    a few thousand dates. Overlapping periods are merged, so each pair then
+    matches at most one of them in a single join.
     """
     pairs = _union(
         [
@@ -357,29 +350,18 @@ def events_outside_observation(
             for name, col in dates.items()
         ]
     )
-    spans = periods.select(
-        F.col("person_id").alias("span_person_id"),
-        F.col("observation_period_start_date").alias("span_start"),
-        F.col("observation_period_end_date").alias("span_end"),
-    ).where(F.col("span_start").isNotNull() & F.col("span_end").isNotNull() & (F.col("span_end") >= F.col("span_start")))
-    inside = (
-        (pairs["person_id"] == spans["span_person_id"])
-        & (pairs["event_date"] >= spans["span_start"])
-        & (pairs["event_date"] <= spans["span_end"])
-    )
-    outside = pairs.join(spans, inside, "left_anti")
-    # Every pair, the pairs found outside, and a zero row per table, folded by one aggregate.
-    spark = periods.sparkSession
-    zeros = spark.createDataFrame(
+    start, end = F.col("observation_period_start_date"), F.col("observation_period_end_date")
+    spans = merge_spans(periods.where(end >= start).select("person_id", start.alias("start_date"), end.alias("end_date")), ["person_id"], 0)
+    spans = spans.select(F.col("person_id").alias("observed"), "start_date", "end_date")
+    inside = (F.col("person_id") == F.col("observed")) & F.col("event_date").between(F.col("start_date"), F.col("end_date"))
+    marked = pairs.join(spans, inside, "left").select("table_name", "person_id", "n", F.col("observed").isNull().alias("outside"))
+    # A zero row per table, so that empty tables are listed.
+    zeros = periods.sparkSession.createDataFrame(
         [(name, None, 0, False) for name in dates], "table_name string, person_id bigint, n bigint, outside boolean"
     )
-    stacked = (
-        pairs.select("table_name", "person_id", "n", F.lit(False).alias("outside"))
-        .unionByName(outside.select("table_name", "person_id", "n", F.lit(True).alias("outside")))
-        .unionByName(zeros)
-    )
-    return stacked.groupBy("table_name").agg(
-        F.coalesce(F.sum(F.when(~F.col("outside"), F.col("n"))), F.lit(0)).cast("bigint").alias("checked_rows"),
-        F.coalesce(F.sum(F.when(F.col("outside"), F.col("n"))), F.lit(0)).cast("bigint").alias("outside_rows"),
-        F.countDistinct(F.when(F.col("outside"), F.col("person_id"))).cast("bigint").alias("outside_persons"),
+    outside = F.col("outside")
+    return marked.unionByName(zeros).groupBy("table_name").agg(
+        F.sum("n").cast("bigint").alias("checked_rows"),
+        F.coalesce(F.sum(F.when(outside, F.col("n"))), F.lit(0)).cast("bigint").alias("outside_rows"),
+        F.countDistinct(F.when(outside, F.col("person_id"))).cast("bigint").alias("outside_persons"),
     )

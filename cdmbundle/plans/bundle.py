@@ -30,6 +30,7 @@ import datetime as dt
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,9 +38,10 @@ from pyspark.sql import functions as F
 from cdmbundle.operators.cohort import Cohort, materialize_cohort, restrict_tables
 from cdmbundle.operators.extract import check_custom_tables, check_sources, extract_tables
 from cdmbundle.operators.reports import Site, counts_frame, manifest, manifest_for_file
+from cdmbundle.operators.shift import DateShift, shift_dates
 from cdmbundle.session import pin_utc
 from cdmbundle.sinks.dialects import REPORT, TABLE
-from cdmbundle.sinks.files import OutputExistsError, write_parts, write_report, write_single_file
+from cdmbundle.sinks.files import OutputExistsError, require_joinable, write_parts, write_report, write_single_file
 from cdmbundle.sinks.fs import HadoopFS
 
 SINGLE = "single"
@@ -70,6 +72,7 @@ def export_bundle(
     run_date: dt.date | None = None,
     lenient: bool = False,
     overwrite: bool = False,
+    shift: DateShift | None = None,
     threads: int = 8,
     on_table_written: Callable[[str, int], None] | None = None,
 ) -> DataFrame:
@@ -80,6 +83,8 @@ def export_bundle(
     over bare table names. ``count_basis="source"`` reports each table's
     source rows (after any cohort restriction); ``"written"`` reports the rows
     each file received, which differs only for a custom query that filters.
+    ``shift`` moves each person's dates by an offset of their own, and the
+    manifest says so.
     ``on_table_written`` is called with each table's name and rows as it
     completes. Returns one row per file written with its data rows.
     """
@@ -92,6 +97,8 @@ def export_bundle(
     out = fs.qualify(out)
     if fs.exists(out) and not overwrite:
         raise OutputExistsError(out)
+    if layout == SINGLE:
+        require_joinable(fs)
     checked = check_custom_tables(custom or {})
     check_sources(tables)
 
@@ -101,6 +108,9 @@ def export_bundle(
             cohort = materialize_cohort(spark, cohort)
         sources = restrict_tables(sources, cohort)
     extracts = extract_tables(spark, sources, checked, lenient)
+    if shift is not None:
+        extracts = {name: shift_dates(ext, shift) for name, ext in extracts.items()}
+        site = replace(site, shift_date_yn="Y", max_num_shift_days=str(shift.most_days))
 
     run_id = uuid.uuid4().hex[:12]
     staging = _staging_path(out, run_id)

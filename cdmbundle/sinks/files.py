@@ -9,7 +9,7 @@
   every part is copied by its own Spark task to its offset in a
   pre-sized target file (positional writes, so a retried task rewrites the
   same bytes). Other stores use their connector's ``concat`` where it has
-  one, and otherwise need the parts layout of the bundle.
+  one, and are otherwise refused before anything is written.
 * ``write_report`` writes a small report (a manifest, the counts) as one file
   with a header, in the report dialect.
 """
@@ -71,8 +71,8 @@ def clean_part_folder(spark: SparkSession, folder: str) -> None:
             fs.delete(e.path)
 
 
-def _copy_into(target: str):
-    """Task body: copy each listed part to its offset in the pre-sized target file."""
+def _copy_into(target: str, skip: int):
+    """Task body: copy each listed part, less its first ``skip`` bytes, to its offset in the pre-sized target file."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fd = os.open(target, os.O_WRONLY)
@@ -82,10 +82,8 @@ def _copy_into(target: str):
                 for src, offset, length in zip(batch["src"], batch["offset"], batch["length"]):
                     done = 0
                     with open(src, "rb") as f:
-                        while True:
-                            chunk = f.read(8 << 20)
-                            if not chunk:
-                                break
+                        f.seek(skip)
+                        while chunk := f.read(8 << 20):
                             view = memoryview(chunk)
                             while view:
                                 n = os.pwrite(fd, view, int(offset) + done)
@@ -102,60 +100,56 @@ def _copy_into(target: str):
     return run
 
 
-def join_parts(spark: SparkSession, parts: list[tuple[str, int]], target: str, header: bytes) -> int:
-    """Join a header and part files into one file; return its size in bytes."""
-    fs = HadoopFS(spark, target)
-    qualified = fs.qualify(target)
-    total = len(header) + sum(size for _, size in parts)
-    if fs.scheme == "hdfs":
-        # HDFS joins files by metadata alone, but only non-empty sources that
-        # sit in the target's own folder; concat removes them afterwards.
-        head, _, tail = qualified.rpartition("/")
-        moved = []
+def _join_by_concat(fs: HadoopFS, parts: list[tuple[str, int]], target: str, header: bytes) -> None:
+    """Join headerless parts by metadata alone; the target appears when it is whole.
+
+    Only non-empty sources in the target's own folder can be joined, so they are moved there first.
+    """
+    head, _, tail = target.rpartition("/")
+    joined = f"{head}/.{tail}.joined"
+    moved = []
+    try:
+        fs.write_bytes(joined, header)
         for i, (src, size) in enumerate(parts):
             if size:
-                dst = f"{head}/.{tail}.piece-{i:07d}"
-                fs.rename(src, dst)
-                moved.append(dst)
-        fs.write_bytes(qualified, header)
+                moved.append(f"{head}/.{tail}.piece-{i:07d}")
+                fs.rename(src, moved[-1])
         if moved:
-            fs.concat(qualified, moved)
-        return total
-    if fs.scheme != "file":
-        # Some object-store connectors implement concat server-side; others do not.
-        fs.write_bytes(qualified, header)
-        sources = [p for p, size in parts if size]
-        if sources:
-            try:
-                fs.concat(qualified, sources)
-            except Exception as err:
-                raise NotImplementedError(
-                    f"'{fs.scheme}' storage cannot join parts ({err}); use the parts layout"
-                ) from err
-        return total
-    path = local_path(qualified)
+            fs.concat(joined, moved)
+        fs.rename(joined, target)
+    except BaseException:
+        for path in [joined, *moved]:
+            fs.delete(path)
+        raise
+
+
+def _join_by_copy(spark: SparkSession, parts: list[tuple[str, int]], target: str, header: bytes) -> None:
+    """Join parts that each begin with the header, copying all of them at once."""
+    path = local_path(target)
+    offsets, total = [], len(header)
+    for src, size in parts:
+        offsets.append((local_path(src), total, size - len(header)))
+        total += size - len(header)
     with open(path, "xb") as f:
         f.write(header)
         f.truncate(total)
-    if parts:
-        offsets = []
-        offset = len(header)
-        for src, size in parts:
-            offsets.append((local_path(src), offset, size))
-            offset += size
+    if offsets:
         plan = spark.createDataFrame(offsets, "src string, offset bigint, length bigint")
-        slices = max(1, min(len(offsets), spark.sparkContext.defaultParallelism))
-        copied = (
-            plan.repartition(slices)
-            .mapInPandas(_copy_into(path), "src string, bytes bigint")
-            .agg(F.sum("bytes").alias("bytes"))
-            .first()["bytes"]
-        )
-        if int(copied or 0) != total - len(header):
+        slices = min(len(offsets), spark.sparkContext.defaultParallelism)
+        copies = plan.repartition(slices).mapInPandas(_copy_into(path, len(header)), "src string, bytes bigint")
+        copied = copies.agg(F.sum("bytes").alias("bytes")).first()["bytes"]
+        if int(copied) != total - len(header):
             raise OSError(f"joined {copied} bytes into {target}, expected {total - len(header)}")
     if os.path.getsize(path) != total:
         raise OSError(f"{target} has {os.path.getsize(path)} bytes, expected {total}")
-    return total
+
+
+def require_joinable(fs: HadoopFS) -> None:
+    """Refuse, before anything is written, a store that cannot join files."""
+    if not fs.can_join():
+        raise NotImplementedError(
+            f"'{fs.scheme}' storage cannot join files: use layout=\"parts\", or deliver the bundle with deliver_objects"
+        )
 
 
 def write_single_file(df: DataFrame, path: str, dialect: Dialect = TABLE) -> int:
@@ -163,27 +157,26 @@ def write_single_file(df: DataFrame, path: str, dialect: Dialect = TABLE) -> int
 
     Rows are encoded in parallel into a private folder next to ``path``,
     joined without a single-task write, and the folder (made by this call) is
-    removed. Returns the rows written. An empty DataFrame gives the header alone.
+    removed. The DataFrame runs once. Returns the rows written. An empty
+    DataFrame gives the header alone.
     """
     spark = df.sparkSession
     fs = HadoopFS(spark, path)
     _refuse_existing(fs, path)
-    if df.rdd.getNumPartitions() == 1:
-        # One partition is one task whatever we do: let it write the header too.
-        staging = _sibling(path, "part")
-        rows = write_delimited(df, staging, dialect, header=True)
-        try:
-            parts = part_files(spark, staging)
-            if len(parts) == 1:
-                fs.rename(parts[0][0], path)
-                return rows
-        finally:
-            fs.delete(staging)
-    staging = _sibling(path, "parts")
-    rows = write_delimited(df, staging, dialect)
+    require_joinable(fs)
+    # Where parts are copied each may carry the header: one part is then the whole file.
+    copied = fs.scheme == "file"
     header = (dialect.header_line(df.columns) + "\n").encode("utf-8")
+    staging = _sibling(path, "parts")
     try:
-        join_parts(spark, part_files(spark, staging), path, header)
+        rows = write_delimited(df, staging, dialect, header=copied)
+        parts = part_files(spark, staging)
+        if copied and len(parts) == 1:
+            fs.rename(parts[0][0], path)
+        elif copied:
+            _join_by_copy(spark, parts, fs.qualify(path), header)
+        else:
+            _join_by_concat(fs, parts, fs.qualify(path), header)
     finally:
         fs.delete(staging)
     return rows
@@ -213,8 +206,8 @@ def write_report(df: DataFrame, path: str, dialect: Dialect = REPORT, order_by:
     one = df.coalesce(1)
     if order_by:
         one = one.sortWithinPartitions(order_by)
-    rows = write_delimited(one, staging, dialect, header=True)
     try:
+        rows = write_delimited(one, staging, dialect, header=True)
         parts = part_files(spark, staging)
         if len(parts) != 1:
             raise OSError(f"expected one report part, found {len(parts)}")

@@ -114,6 +114,11 @@ class HadoopFS:
         finally:
             reader.close()
 
+    def can_join(self) -> bool:
+        """Whether files can be joined here: local and shared disks by copying, others by their own ``concat``."""
+        root = self._path(self._fs.getUri().toString() + "/")
+        return self.scheme == "file" or bool(self._fs.hasPathCapability(root, "fs.capability.paths.concat"))
+
     def concat(self, target: str, sources: list[str]) -> None:
         """Metadata-only concatenation, where the file system supports it (HDFS)."""
         gateway = self._spark.sparkContext._gateway

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cdmbundle.functions.columns import ident
 from cdmbundle.sinks.dialects import TABLE
+from cdmbundle.sinks.fs import HadoopFS
 
 
 def read_records(spark: SparkSession, *paths: str) -> DataFrame:
@@ -31,6 +32,12 @@ def as_records(df: DataFrame) -> DataFrame:
     return df.select(F.substring(line, 2, F.length(line) - 2).alias("record"))
 
 
+def header_columns(spark: SparkSession, path: str) -> list[str]:
+    """The column names in a table file's header line."""
+    line = HadoopFS(spark, path).read_first_line(path) or ""
+    return [name.strip('"') for name in line.split("|")] if line else []
+
+
 def header_record(columns: list[str]) -> str:
     return TABLE.header_line(columns)[1:-1]
 

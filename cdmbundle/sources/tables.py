@@ -3,7 +3,9 @@
 A ``Source`` names a namespace and a storage format. With a file format the
 namespace is a folder and each table a path inside it (one Parquet file or
 folder per table by default); with ``format="catalog"`` the namespace is a
-database in the session catalog. Either way the load is lazy: nothing is read
+database in the session catalog. A connector that addresses tables by an
+option instead of a path (BigQuery's ``table``, JDBC's ``dbtable``) is named by
+``table_option``, which then holds ``<namespace>.<name>``. Either way the load is lazy: nothing is read
 until an extract runs, and the scan then reads only the columns and row
 groups the extract needs.
 """
@@ -27,6 +29,8 @@ class Source:
     options: Mapping[str, str] = field(default_factory=dict)
     # How a file table's path is formed from the namespace and name.
     path_template: str = "{namespace}/{name}.{format}"
+    # The connector's option that names a table; no path is given then.
+    table_option: str | None = None
 
     def path(self, name: str) -> str:
         return self.path_template.format(
@@ -38,8 +42,12 @@ def scan_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """Load one whole table as stored: every row, the source's own columns and types.
 
     Nothing is filtered, renamed or converted. A table that does not exist is
-    a ``TableNotFoundError``.
+    a ``TableNotFoundError``, or the connector's own error where one is used.
     """
+    if source.table_option is not None:
+        qualified = f"{source.namespace}.{name}" if source.namespace else name
+        reader = spark.read.format(source.format).options(**dict(source.options))
+        return reader.option(source.table_option, qualified).load()
     if source.format == "catalog":
         qualified = f"{source.namespace}.{name}" if source.namespace else name
         if not spark.catalog.tableExists(qualified):

@@ -107,8 +107,7 @@ def test_duplicate_reports_on_odd_rows(spark):
     assert (keys.rows, keys.distinct_keys, keys.repeated_keys, keys.extra_rows) == (6, 3, 2, 3)
     rows = Q.duplicate_row_report({"t": df}).first()
     assert (rows.rows, rows.distinct_rows, rows.repeated_rows) == (6, 4, 2)
-    # Above the candidate bound the whole-row grouping gives the same answer.
-    assert Q.distinct_row_count(df, candidate_rows=0) == (6, 4)
+    assert Q.distinct_row_count(df) == (6, 4)
 
 
 def test_distinct_rows_fold_negative_zero_and_count_empty_tables(spark):

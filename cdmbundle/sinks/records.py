@@ -16,14 +16,22 @@ from cdmbundle.sinks.dialects import TABLE
 from cdmbundle.sinks.fs import HadoopFS
 
 
+def _lines(spark: SparkSession, paths: tuple[str, ...]) -> DataFrame:
+    return spark.read.option("lineSep", '"\n"').text(list(paths))
+
+
+def count_records(spark: SparkSession, *paths: str) -> DataFrame:
+    """Records of each table-dialect file, header lines included: ``path``, ``records``. Empty files have no row."""
+    return _lines(spark, paths).groupBy(F.col("_metadata.file_path").alias("path")).agg(F.count(F.lit(1)).alias("records"))
+
+
 def read_records(spark: SparkSession, *paths: str) -> DataFrame:
     """Every record of table-dialect files or folders, header lines included, in one column ``record``."""
     text = F.regexp_replace("value", r'"\n\z', "")
     # The separator takes the opening quote of all but a file's first record. A record
     # that still begins with one has an empty first field if a separator follows.
     first = F.startswith(text, F.lit('"')) & ~F.startswith(text, F.lit('"|'))
-    lines = spark.read.option("lineSep", '"\n"').text(list(paths))
-    return lines.select(F.when(first, F.substring(text, 2, 2**31 - 1)).otherwise(text).alias("record"))
+    return _lines(spark, paths).select(F.when(first, F.substring(text, 2, 2**31 - 1)).otherwise(text).alias("record"))
 
 
 def as_records(df: DataFrame) -> DataFrame:

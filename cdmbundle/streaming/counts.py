@@ -2,12 +2,13 @@
 
 Each table's folder is a file stream; the streams are unioned as
 ``(table_name)`` rows (the scan reads no columns, only row counts). Every
-micro-batch counts its own rows per table and writes them to a folder named
-after the batch id, overwriting it. A batch replayed after a restart rewrites
-the same folder, so no row is counted twice; the checkpoint keeps the stream
-offsets, so a restart continues where the last committed batch ended. The
-current counts are the sum over all batch folders: an aggregate that stays
-small however long the stream runs.
+micro-batch adds its own rows per table to the totals of the batch before and
+writes the sums to a folder named after the batch id, overwriting it. A batch
+replayed after a restart starts from the same totals again, so no row is counted
+twice; the checkpoint keeps the stream offsets, so a restart continues where the
+last committed batch ended. The current counts are those of the latest whole
+folder. A run removes its own older folders, so a read costs the same however
+long the stream runs.
 """
 
 from __future__ import annotations
@@ -21,6 +22,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cdmbundle.sinks.fs import HadoopFS
 
+TOTALS = "table_name string, row_count bigint"
+#: Totals of this many batches stay, for readers that are still at an older one.
+KEPT = 10
+
+
+def _latest_totals(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
+    """The folder of the last batch (below ``before``) whose totals were written whole, if any."""
+    fs = HadoopFS(spark, folder)
+    if not fs.exists(folder):
+        return None
+    batches = [int(e.name) for e in fs.list(folder) if e.is_dir and e.name.isdigit()]
+    for batch in sorted(batches, reverse=True):
+        if (before is None or batch < before) and fs.exists(f"{folder}/{batch}/_SUCCESS"):
+            return f"{folder}/{batch}"
+    return None
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("table_name").agg(F.sum("row_count").cast("bigint").alias("row_count"))
+
 
 def start_stream_counts(
     spark: SparkSession,
@@ -45,13 +66,20 @@ def start_stream_counts(
     for s in streams[1:]:
         rows = rows.unionByName(s)
 
+    folder, made = f"{out.rstrip('/')}/totals", []
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.groupBy("table_name")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-            .write.mode("overwrite")
-            .parquet(f"{out.rstrip('/')}/batches/batch_id={batch_id}")
-        )
+        session = batch.sparkSession
+        totals = batch.groupBy("table_name").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+        if before := _latest_totals(session, folder, batch_id):
+            totals = _summed(totals.unionByName(session.read.schema(TOTALS).parquet(before)))
+        path = f"{folder}/{batch_id}"
+        # the success file marks totals as whole, whatever the cluster's default
+        marked = totals.coalesce(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        marked.mode("overwrite").parquet(path)
+        made.append(path)
+        if len(made) > KEPT:
+            HadoopFS(session, folder).delete(made.pop(0))
 
     writer = (
         rows.writeStream.foreachBatch(write_batch)
@@ -63,14 +91,9 @@ def start_stream_counts(
 
 
 def read_stream_counts(spark: SparkSession, out: str, tables: list[str] | None = None) -> DataFrame:
-    """Current counts: the per-batch counts summed per table (0 for a listed table not yet seen)."""
-    folder = f"{out.rstrip('/')}/batches"
-    schema = "table_name string, row_count bigint, batch_id bigint"
-    if HadoopFS(spark, folder).exists(folder):
-        batches = spark.read.schema(schema).parquet(folder)
-    else:
-        batches = spark.createDataFrame([], schema)
-    totals = batches.groupBy("table_name").agg(F.sum("row_count").cast("bigint").alias("row_count"))
+    """Current counts per table (0 for a listed table not yet seen)."""
+    latest = _latest_totals(spark, f"{out.rstrip('/')}/totals")
+    totals = spark.read.schema(TOTALS).parquet(latest) if latest else spark.createDataFrame([], TOTALS)
     if not tables:
         return totals
     names = spark.createDataFrame([(t.upper(),) for t in tables], "table_name string")

@@ -244,7 +244,10 @@ def test_tables_plan_lists_every_output_column_with_source_counts(spark, tables)
 
 def test_inventory_of_a_parts_bundle_counts_every_part(spark, tables, meta, scratch):
     export_bundle(spark, tables, meta, SITE, scratch, layout=PARTS)
-    rows = bundle_inventory(spark, scratch).collect()
+    found = bundle_inventory(spark, scratch)
+    # one scan for all table files, and one for each of the two reports
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 3
+    rows = found.collect()
     parts = [r for r in rows if r.file.startswith("DATAFILES/MEASUREMENT/")]
     assert parts and sum(r.row_count for r in parts) == tables["measurement"].count()
     assert {r.row_count for r in rows if r.file.endswith(".header")} == {None}

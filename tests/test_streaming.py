@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from cdmbundle.operators.extract import extract
 from cdmbundle.operators.omop import CONTRACTS
 from cdmbundle.plans.verify import dialect_image
-from cdmbundle.streaming.counts import read_stream_counts, start_stream_counts
+from cdmbundle.streaming.counts import KEPT, read_stream_counts, start_stream_counts
 from cdmbundle.streaming.export import read_stream_export, start_stream_export
 from tests.conftest import local
 
@@ -62,6 +62,31 @@ def test_stream_counts_continue_after_restart(spark, sf001, scratch):
     }
 
 
+def test_stream_counts_keep_a_set_number_of_folders(spark, scratch):
+    batches = KEPT + 3
+    rows = spark.range(4 * batches)
+    _arrive(_split(spark, rows, scratch + "/staged", batches), scratch + "/landing")
+    sources, out = {"visit": (scratch + "/landing", rows.schema)}, scratch + "/counts"
+    start_stream_counts(spark, sources, out, max_files_per_trigger=1).awaitTermination()
+    assert [r.row_count for r in read_stream_counts(spark, out).collect()] == [4 * batches]
+    assert len(os.listdir(local(out) + "/totals")) == KEPT
+
+
+def test_a_batch_that_stopped_while_writing_is_counted_once(spark, scratch):
+    rows = spark.range(10)
+    files = _split(spark, rows, scratch + "/staged", 2)
+    sources, out = {"visit": (scratch + "/landing", rows.schema)}, scratch + "/counts"
+    for file in files:
+        _arrive([file], scratch + "/landing")
+        start_stream_counts(spark, sources, out).awaitTermination()
+    # As after a stop between writing the totals and committing the batch: the second batch is replayed.
+    for file in ("state/commits/1", "state/commits/.1.crc", "totals/1/_SUCCESS"):
+        os.remove(f"{local(out)}/{file}")
+    assert read_stream_counts(spark, out).first().row_count < 10
+    start_stream_counts(spark, sources, out).awaitTermination()
+    assert [r.row_count for r in read_stream_counts(spark, out).collect()] == [10]
+
+
 def test_late_rows_are_exported_not_dropped(spark, sf001, scratch):
     src = spark.read.parquet(os.path.join(sf001, "measurement.parquet"))
     contract = CONTRACTS["measurement"]

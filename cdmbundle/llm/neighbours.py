@@ -24,16 +24,24 @@ from pyspark.sql import functions as F
 from cdmbundle.llm.vectors import matrix, usable
 
 
+def first(near: np.ndarray, prefix: int) -> np.ndarray:
+    """The columns of the ``prefix`` largest values of each row, in order."""
+    return np.argsort(-near, axis=1, kind="stable")[:, :prefix]
+
+
 def places(rows: np.ndarray, longest: float, pivots: np.ndarray, prefix: int) -> np.ndarray:
-    """The numbers of each row's nearest pivots, in order.
+    """The numbers of each stored vector's nearest pivots, in order.
 
-    The largest inner product is the smallest distance once each vector is given
-    one more coordinate that brings it to the length ``longest``.
+    The largest inner product with a query is the smallest distance from it once
+    each stored vector is given one more coordinate that brings it to the length
+    ``longest``. The query's own such coordinate is 0, so its nearest pivots are
+    those with the largest inner products.
     """
-    rest = np.sqrt(np.maximum(longest**2 - np.einsum("ij,ij->i", pivots, pivots), 0))
-    own = np.sqrt(np.maximum(longest**2 - np.einsum("ij,ij->i", rows, rows), 0))
-    near = rows @ pivots.T + own[:, None] * rest
-    return np.argsort(-near, axis=1, kind="stable")[:, :prefix]
+    rows, pivots = rows / longest, pivots / longest
+    with np.errstate(divide="ignore"):
+        own, rest = (np.log1p(-np.minimum(np.einsum("ij,ij->i", v, v), 1)) / 2 for v in (rows, pivots))
+    # the product of the added coordinates less 1, exact also if one vector is far longer than the others
+    return first(rows @ pivots.T + np.expm1(own[:, None] + rest), prefix)
 
 
 def search_slice(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, pivots: np.ndarray, longest: float, k: int, prefix: int, part: float) -> pd.DataFrame:
@@ -45,7 +53,7 @@ def search_slice(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, quer
     bounds = np.searchsorted(seen.ravel()[order], np.arange(len(pivots) + 1))
     weight = (prefix - place).astype(np.int32)
     take, found = min(len(ids), max(10 * k, math.ceil(part * len(ids)))), []
-    for number, query, nearest in zip(query_ids, queries, places(queries, longest, pivots, prefix), strict=True):
+    for number, query, nearest in zip(query_ids, queries, first(queries @ pivots.T, prefix), strict=True):
         shared = np.zeros(len(ids), np.int32)
         for at, pivot in enumerate(nearest):
             posts = slice(bounds[pivot], bounds[pivot + 1])

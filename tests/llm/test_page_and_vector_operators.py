@@ -66,15 +66,28 @@ def test_near_vectors_match_brute_force(spark):
     assert near_vectors.near_duplicate_vectors(data.limit(0)).count() == 0
 
 
-def test_nearest_vectors_recall_and_order(spark, data_dir):
-    data = spark.read.parquet(f"{data_dir}/sf0.1/embeddings.parquet")
+def recall(data):
+    """Share of the rows found for every twentieth vector that are among its true 20 nearest."""
     rows = neighbours.nearest(data, data.where("vec_id % 20 = 0")).collect()
     ids, matrix = zip(*((r.vec_id, r.embedding) for r in data.select("vec_id", "embedding").collect()))
     matrix, place, hits = np.array(matrix), {v: i for i, v in enumerate(ids)}, 0
+    assert len(rows) == 20 * sum(i % 20 == 0 for i in ids)
     for r in rows:
         scores = matrix @ matrix[place[r.query_id]]
-        hits += r.score >= np.sort(np.delete(scores, place[r.query_id]))[-20] - 1e-12
-    assert hits / len(rows) >= 0.9
+        least = np.sort(np.delete(scores, place[r.query_id]))[-20]
+        hits += r.score >= least - 1e-12 * max(1, abs(least))
+    return hits / len(rows)
+
+
+def test_nearest_vectors_of_unequal_lengths(spark, data_dir):
+    data = spark.read.parquet(f"{data_dir}/sf0.1/embeddings.parquet")
+    for length in ("0.5 + pmod(hash(vec_id), 100) / 100D", "if(vec_id = 7, 1e9, 1D)"):
+        scaled = data.selectExpr("vec_id", f"transform(embedding, x -> x * ({length})) AS embedding")
+        assert recall(scaled) >= 0.9
+
+
+def test_nearest_vectors_recall_and_order(spark, data_dir):
+    assert recall(spark.read.parquet(f"{data_dir}/sf0.1/embeddings.parquet")) >= 0.9
     few = vectors(spark)
     found = neighbours.nearest(few, few.where("vec_id IN (5, 900, 901)"), k=400).collect()
     assert {r.query_id for r in found} == {5} and len(found) == len({r.vec_id for r in found}) == 311

@@ -131,3 +131,17 @@ def test_licences_come_from_notices_and_directories(spark):
         5: (None, None, None), 6: ("GPL-3.0", "GPL-3.0", None), 7: (None, "MIT", "a/LICENSE"),
     }
     assert licences.scan_licences(files.limit(0)).count() == 0
+
+
+def test_licence_headers_versions_and_variants(spark):
+    gpl = "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version."
+    texts = {
+        "Licensed under the MIT License.": "MIT", gpl.format(3): "GPL-3.0", gpl.format(2): "GPL-2.0", gpl.format("2.1").replace("General", "Lesser General"): "LGPL-2.1",
+        "// SPDX-License-Identifier: Apache-2.0": "Apache-2.0", "# SPDX-License-Identifier: MIT": "MIT", "GNU General Public License, version 2.": "GPL-2.0", "CC BY-SA 4.0": "CC-BY-SA-4.0", "CC BY-NC 4.0": "CC-BY-NC-4.0",
+        "This module came out of a longer piece of work and is released under the MIT License. since the authors wanted others to use it": "MIT",
+        "Copyright Example. All rights reserved.": "All-rights-reserved", "All rights reserved. Released under the MIT License.": "MIT", "we commit to the version 2 of the plan": None,
+    }
+    files = spark.createDataFrame([(0, "a/LICENSE", "Released under the ISC License.")] + [(i, f"a/{i}.py", t) for i, t in enumerate(texts, 1)], "file_id long, path string, text string")
+    found = {r.file_id: r for r in licences.scan_licences(files).collect()}
+    assert {t: found[i].own_licence for i, t in enumerate(texts, 1)} == texts
+    assert [(r.licence, r.given_by) for r in found.values() if r.own_licence is None] == [("ISC", "a/LICENSE")]

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LANE = 512
-#: Character classes: 0 pads a lane, 1 is a letter no language was seen with, 2 is anything but a letter.
+#: Character classes: 0 pads a lane, 1 is any letter but the most frequent ones of all languages together, 2 is anything but a letter.
 PAD, STRANGE, OTHER = 0, 1, 2
 CLASSES = 64
 CHARS_AT_ONCE = 1 << 22

@@ -13,7 +13,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdmbundle.llm import langid, mixing, near_vectors, neighbours, pieces, quality, simhash, url_filter, web_archive
+from cdmbundle.llm import (
+    langid,
+    mixing,
+    near_vectors,
+    neighbours,
+    pieces,
+    quality,
+    repeated_lines,
+    simhash,
+    url_filter,
+    web_archive,
+    whitening,
+)
 from cdmbundle.session import fresh_path
 
 GOOD = 0.7
@@ -80,3 +92,27 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     vectors = _table(spark, folder, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines in every document, how many of them other documents repeat, and a digest of what stays."""
+    kept = repeated_lines.drop_repeated_lines(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", F.col("n_dropped").cast("long").alias("n_dropped"), F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the eight directions in which embeddings vary most, at unit variance.
+
+    Embeddings are taken as positive fixed-point numbers of 1/1024 each.
+    ``deviation`` is the exact squared distance from the mean, times the squared number of rows; NULL if no long holds it.
+    """
+    vectors = _table(spark, folder, "embeddings").select("vec_id", whitening.fixed_point(F.col("embedding"), 1024, 100_000).alias("x"))
+    model = whitening.fit_whitening(vectors)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    n, sums = F.lit(model.rows).cast("long"), F.lit([int(s) for s in model.sums]).cast("array<long>")
+    apart = F.zip_with("x", sums, lambda x, s: F.try_multiply(n * x - s, n * x - s))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: F.try_add(total, d))
+    rows = vectors.where(F.size("x") == len(model.sums)).select("vec_id", deviation.alias("deviation"), F.posexplode(whitening.whitened(F.col("x"), model)).alias("at", "whitened"))
+    explained = F.element_at(F.lit([float(e) for e in model.explained]), F.col("at") + 1)
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), n.alias("n"), "deviation", "whitened", explained.alias("explained"), F.lit(model.identity_error).alias("identity_error"))

@@ -8,10 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def usable(vector: Column) -> Column:
-    """Whether a vector takes part in a search: not NULL, not empty, not zero, all components finite."""
+def usable(vector: Column, zero: bool = False) -> Column:
+    """Whether a vector takes part in a search: not NULL, not empty, all components finite, not zero unless ``zero`` is set."""
     bad = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    return F.coalesce(vector.isNotNull() & ~bad & F.exists(vector, lambda x: x != 0), F.lit(False))
+    filled = F.size(vector) > 0 if zero else F.exists(vector, lambda x: x != 0)
+    return F.coalesce(vector.isNotNull() & ~bad & filled, F.lit(False))
 
 
 def matrix(vectors: pd.Series, kind: type = np.float64) -> np.ndarray:

@@ -73,7 +73,8 @@ def _gram(vectors: DataFrame, change: Callable[[np.ndarray], np.ndarray], size:
         for batch in batches:
             for i, sums in zip(batch["i"], batch["sums"], strict=True):
                 totals[i] = totals.get(i, 0) + sums
-        yield pd.DataFrame({"i": list(totals), "sums": list(totals.values())})
+        if totals:
+            yield pd.DataFrame({"i": list(totals), "sums": list(totals.values())})
 
     schema = "i int, sums array<double>"
     found = vectors.mapInPandas(part, schema).repartition("i").mapInPandas(add, schema).collect()

@@ -58,7 +58,8 @@ def keep_bitmaps(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", le
     nth = F.row_number().over(Window.partitionBy("hash", "more", "doc_id", "owner").orderBy("place"))
     held = dealt.select("hash", "more", F.struct("doc_id", "owner").alias("doc"), "print", "place", (nth == 1).alias("opens")).checkpoint()
     shared = held.groupBy("hash", "more").agg(F.count_if("opens").alias("holders"), F.max("doc").alias("last")).where(F.col("holders") >= least_documents)
-    dropped = held.join(shared, ["hash", "more"]).where("doc < last")
+    # written first, so that the join has shuffles of its own and can split a line that very many documents hold
+    dropped = held.join(shared.checkpoint(), ["hash", "more"]).where("doc < last")
     gone = dropped.groupBy("doc.doc_id", "print").agg(F.sort_array(F.collect_set("place")).alias("gone"))
     # what lies between two dropped lines is a run of kept ones; the last run is open
     edges = gone.select("doc_id", "print", F.concat(F.array(F.lit(-1)), "gone", F.array(F.lit(2**31 - 1))).alias("edges"))

@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from cdmbundle.operators.cohort import Cohort, materialize_cohort, restrict_tables
 from cdmbundle.operators.extract import check_custom_tables, check_sources, extract_tables
 from cdmbundle.operators.reports import Site, counts_frame, manifest, manifest_for_file
-from cdmbundle.operators.shift import DateShift, shift_dates
+from cdmbundle.operators.shift import DateShift, check_shiftable, shift_dates
 from cdmbundle.session import pin_utc
 from cdmbundle.sinks.dialects import REPORT, TABLE
 from cdmbundle.sinks.files import OutputExistsError, require_joinable, write_parts, write_report, write_single_file
@@ -84,7 +84,7 @@ def export_bundle(
     source rows (after any cohort restriction); ``"written"`` reports the rows
     each file received, which differs only for a custom query that filters.
     ``shift`` moves each person's dates by an offset of their own, and the
-    manifest says so.
+    manifest says so. A custom table with dates that cannot be moved is refused before any write.
     ``on_table_written`` is called with each table's name and rows as it
     completes. Returns one row per file written with its data rows.
     """
@@ -109,6 +109,8 @@ def export_bundle(
         sources = restrict_tables(sources, cohort)
     extracts = extract_tables(spark, sources, checked, lenient)
     if shift is not None:
+        for name in checked:
+            check_shiftable(extracts[name], name)
         extracts = {name: shift_dates(ext, shift) for name, ext in extracts.items()}
         site = replace(site, shift_date_yn="Y", max_num_shift_days=str(shift.most_days))
 

@@ -16,14 +16,35 @@ from tests.test_bundle import SITE, meta, tables  # noqa: F401
 
 
 def _folder_store(folder):
-    def put(name, chunks):
-        whole = b"".join(chunks)
-        path = os.path.join(folder, name)
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-        with open(path, "wb") as f:
-            f.write(whole)
+    """Parts wait in a folder beside the store; a part's tag names the task that sent it."""
+    waiting = f"{folder}-waiting"
+    os.makedirs(folder, exist_ok=True)
 
-    return put
+    class Store:
+        def begin(self, name):
+            os.makedirs(f"{waiting}/{name}")
+            return "upload"
+
+        def send(self, name, upload, number, data):
+            from pyspark import TaskContext
+
+            with open(f"{waiting}/{name}/{number}", "wb") as f:
+                f.write(data)
+            task = TaskContext.get()
+            return f"{task.stageId()}.{task.partitionId()}" if task else "driver"
+
+        def finish(self, name, upload, parts):
+            self.parts = parts
+            os.makedirs(os.path.dirname(f"{folder}/{name}"), exist_ok=True)
+            with open(f"{folder}/{name}", "wb") as f:
+                for number, _ in parts:
+                    with open(f"{waiting}/{name}/{number}", "rb") as part:
+                        f.write(part.read())
+
+        def drop(self, name, upload):
+            self.dropped = name
+
+    return Store()
 
 
 def _stages(spark, group, work):
@@ -59,23 +80,44 @@ def test_a_store_that_cannot_join_is_refused_before_any_write(spark, tables, met
 def test_delivered_objects_equal_the_single_files(spark, tables, meta, scratch, tmp_path):
     export_bundle(spark, tables, meta, SITE, f"{scratch}-single")
     export_bundle(spark, tables, meta, SITE, f"{scratch}-parts", layout=PARTS)
-    counts = {r.file: r.row_count for r in deliver_objects(spark, f"{scratch}-parts", _folder_store(str(tmp_path))).collect()}
-    stored = {os.path.relpath(os.path.join(d, f), tmp_path) for d, _, files in os.walk(tmp_path) for f in files}
+    counts = {r.file: r.row_count for r in deliver_objects(spark, f"{scratch}-parts", _folder_store(str(tmp_path / "store"))).collect()}
+    stored = {os.path.relpath(os.path.join(d, f), tmp_path / "store") for d, _, files in os.walk(tmp_path / "store") for f in files}
     assert stored == set(counts) and len(stored) == 17 and counts["MANIFEST.csv"] == 1
     for name in stored:
-        with open(tmp_path / name, "rb") as got, open(f"{local(scratch)}-single/{name}", "rb") as want:
+        with open(tmp_path / "store" / name, "rb") as got, open(f"{local(scratch)}-single/{name}", "rb") as want:
             got, want = got.read(), want.read()
         assert got.split(b"\n", 1)[0] == want.split(b"\n", 1)[0]
-        assert sorted(got.split(b'"\n"')) == sorted(want.split(b'"\n"')) or len(got) == len(want)
+        # records in any order; the outer quotes of the first and last one aside
+        records = [sorted(r.strip(b'"\n') for r in text.split(b"\n", 1)[1].split(b'"\n"')) for text in (got, want)]
+        assert records[0] == records[1]
+
+
+def test_many_tasks_upload_one_object(spark, scratch, tmp_path):
+    rows = spark.range(0, 4000, 1, 6).selectExpr("concat(id, '|é', repeat('x', cast(id % 50 as int))) AS line", "id")
+    rows.where("id > 100 AND id NOT BETWEEN 700 AND 1300").select("line").write.text(scratch)
+    lines = spark.read.text(scratch).selectExpr("value AS line").repartition(6, "line")
+    want = sorted(r.line for r in lines.collect())
+    store = _folder_store(str(tmp_path / "store"))
+    for number, (part, least) in enumerate([(5000, 1000), (1 << 20, 1000), (5000, 15_000), (1 << 20, 1 << 20)]):
+        assert put_lines(lines, f"{number}.csv", store, '"a"', part, least) == len(want)
+        got = (tmp_path / "store" / f"{number}.csv").read_text().splitlines()
+        assert got[0] == '"a"' and sorted(got[1:]) == want
+        sizes = [os.path.getsize(f"{tmp_path}/store-waiting/{number}.csv/{n}") for n, _ in store.parts]
+        assert all(size >= least for size in sizes[:-1]) and max(sizes) < 2 * max(part, least) + 10
+        assert len({tag for _, tag in store.parts}) >= (6 if least == 1000 else 1)
 
 
 def test_a_failed_upload_leaves_no_object_and_an_empty_table_its_header(spark, tmp_path):
+    store = _folder_store(str(tmp_path / "store"))
     broken = spark.range(5).selectExpr("IF(id = 3, raise_error('lost'), 'x') AS line")
     with pytest.raises(Exception, match="lost"):
-        put_lines(broken, "T.csv", _folder_store(str(tmp_path)), '"a"')
-    assert not os.listdir(tmp_path)
-    assert put_lines(spark.createDataFrame([], "line string"), "T.csv", _folder_store(str(tmp_path)), '"a"') == 0
-    assert (tmp_path / "T.csv").read_text() == '"a"\n'
+        put_lines(broken, "T.csv", store, '"a"')
+    moving = spark.range(9).selectExpr("repeat('x', cast(reflect('java.lang.System', 'nanoTime') % 1000000 as int)) AS line")
+    with pytest.raises(Exception, match="expected"):
+        put_lines(moving, "U.csv", store, '"a"')
+    assert not os.listdir(tmp_path / "store") and store.dropped == "U.csv"
+    assert put_lines(spark.createDataFrame([], "line string"), "E.csv", store, '"a"') == 0
+    assert (tmp_path / "store" / "E.csv").read_text() == '"a"\n'
 
 
 def test_comparing_bundles_counts_records(spark, scratch):

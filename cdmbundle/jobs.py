@@ -31,6 +31,7 @@ from cdmbundle.operators import quality
 from cdmbundle.operators.contracts import TIMESTAMP, contract_sql
 from cdmbundle.operators.eras import CONDITION_ERA_COLUMNS, DRUG_ERA_COLUMNS, build_condition_eras, build_drug_eras
 from cdmbundle.operators.extract import extract, extract_custom_sql, extract_tables, tables_plan
+from cdmbundle.operators.matching import match_controls
 from cdmbundle.operators.omop import BUILTIN_TABLES, CONTRACTS
 from cdmbundle.operators.reports import Site, data_counts, manifest, manifest_for_file, row_count, version_lookup
 from cdmbundle.operators.shift import DateShift
@@ -452,8 +453,8 @@ def bundle_lenient_dates(spark: SparkSession, root: str, tables: Mapping[str, Da
     strict = fresh_path(spark, "strict-bundle")
     try:
         bundle(spark, root, tables, out=strict)
-    except PySparkException:
-        if not any(lost.values()):
+    except PySparkException as failed:
+        if not any(lost.values()) or "unconvertible timestamp" not in str(failed):
             raise
     published = HadoopFS(spark, strict).exists(strict)
     if published and any(lost.values()):
@@ -516,6 +517,12 @@ def era_tables(spark: SparkSession, root: str) -> DataFrame:
     return written(drugs, "drug", DRUG_ERA_COLUMNS).unionByName(without_gaps)
 
 
+def matched_controls(spark: SparkSession, root: str) -> DataFrame:
+    """Two controls of the same sex and nearest age for every person who met the study phenotype."""
+    tables = load(spark, root, ["pre_cohort", "person"])
+    return match_controls(tables["pre_cohort"], tables["person"])
+
+
 def inventory(spark: SparkSession, bundle_path: str) -> DataFrame:
     return bundle_inventory(spark, bundle_path)
 

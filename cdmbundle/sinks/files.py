@@ -123,20 +123,20 @@ def _join_by_concat(fs: HadoopFS, parts: list[tuple[str, int]], target: str, hea
         raise
 
 
-def _join_by_copy(spark: SparkSession, parts: list[tuple[str, int]], target: str, header: bytes) -> None:
-    """Join parts that each begin with the header, copying all of them at once."""
+def _join_by_copy(spark: SparkSession, parts: list[tuple[str, int]], target: str, header: bytes, skip: int) -> None:
+    """Join parts, less the first ``skip`` bytes of each, below one header, copying all of them at once."""
     path = local_path(target)
     offsets, total = [], len(header)
     for src, size in parts:
-        offsets.append((local_path(src), total, size - len(header)))
-        total += size - len(header)
+        offsets.append((local_path(src), total, size - skip))
+        total += size - skip
     with open(path, "xb") as f:
         f.write(header)
         f.truncate(total)
     if offsets:
         plan = spark.createDataFrame(offsets, "src string, offset bigint, length bigint")
         slices = min(len(offsets), spark.sparkContext.defaultParallelism)
-        copies = plan.repartition(slices).mapInPandas(_copy_into(path, len(header)), "src string, bytes bigint")
+        copies = plan.repartition(slices).mapInPandas(_copy_into(path, skip), "src string, bytes bigint")
         copied = copies.agg(F.sum("bytes").alias("bytes")).first()["bytes"]
         if int(copied) != total - len(header):
             raise OSError(f"joined {copied} bytes into {target}, expected {total - len(header)}")
@@ -174,7 +174,7 @@ def write_single_file(df: DataFrame, path: str, dialect: Dialect = TABLE) -> int
         if copied and len(parts) == 1:
             fs.rename(parts[0][0], path)
         elif copied:
-            _join_by_copy(spark, parts, fs.qualify(path), header)
+            _join_by_copy(spark, parts, fs.qualify(path), header, len(header))
         else:
             _join_by_concat(fs, parts, fs.qualify(path), header)
     finally:
@@ -182,6 +182,24 @@ def write_single_file(df: DataFrame, path: str, dialect: Dialect = TABLE) -> int
     return rows
 
 
+def write_record_file(records: DataFrame, path: str, header: str) -> None:
+    """Deliver encoded records, one text column, as one file below a header line; like ``write_single_file``."""
+    spark = records.sparkSession
+    fs = HadoopFS(spark, path)
+    _refuse_existing(fs, path)
+    require_joinable(fs)
+    staging, top = _sibling(path, "parts"), (header + "\n").encode("utf-8")
+    try:
+        records.write.option("lineSep", "\n").text(staging)
+        parts = part_files(spark, staging)
+        if fs.scheme == "file":
+            _join_by_copy(spark, parts, fs.qualify(path), top, 0)
+        else:
+            _join_by_concat(fs, parts, fs.qualify(path), top)
+    finally:
+        fs.delete(staging)
+
+
 def write_parts(df: DataFrame, folder: str, header_path: str, dialect: Dialect = TABLE) -> int:
     """Leave ``df`` as a folder of headerless parts plus a separate header file."""
     spark = df.sparkSession

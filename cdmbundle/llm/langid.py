@@ -12,6 +12,7 @@ for this; a lane's end closes a phrase in every language alike.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,8 +21,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LANE = 512
-#: Character classes: 0 pads a lane, 1 is any letter but the most frequent ones of all languages together, 2 is anything but a letter.
-PAD, STRANGE, OTHER = 0, 1, 2
+#: Character classes of one language: 0 pads a lane, 1 is any letter it was not seen with, 2 is anything
+#: but a letter, 3 any of its rarer letters; its most frequent letters have a class each.
+PAD, STRANGE, OTHER, RARE = 0, 1, 2, 3
+#: Stands for a lane's padding among code points, and for all code points above it.
+NO_POINT, HIGH = 0x10000, 0xFFFF
 CLASSES = 64
 CHARS_AT_ONCE = 1 << 22
 
@@ -30,6 +34,10 @@ def _letters(text: str) -> str:
     return "".join(c if c.isalpha() else " " for c in text.lower())
 
 
+def _points(text: str) -> np.ndarray:
+    return np.minimum(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32), HIGH)
+
+
 def suffix_automaton(codes: np.ndarray) -> np.ndarray:
     """Next-state table of the automaton of all substrings of ``codes``.
 
@@ -73,30 +81,26 @@ def suffix_automaton(codes: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages in order, the class of each code point below 65,536, and one automaton per language."""
+    """Languages in order, each with the class of every code point below 65,536 and an automaton."""
 
     languages: list[str]
-    classes: np.ndarray
+    classes: list[np.ndarray]
     automata: list[np.ndarray]
 
-    def _encode(self, text: str) -> np.ndarray:
-        points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-        return self.classes[np.minimum(points, 0xFFFF)]
-
     def phrases(self, texts: list[str]) -> np.ndarray:
         """Phrases that each text needs in each language."""
         lanes = [-(-len(t) // LANE) for t in texts]
         first = np.cumsum([0, *lanes])
-        codes = np.zeros(first[-1] * LANE, np.uint8)
+        codes = np.full(first[-1] * LANE, NO_POINT, np.int32)
         for text, at in zip(texts, first, strict=False):
-            codes[at * LANE : at * LANE + len(text)] = self._encode(text)
-        steps = np.ascontiguousarray(codes.reshape(-1, LANE).T).astype(np.int32)
+            codes[at * LANE : at * LANE + len(text)] = _points(text)
+        lanes_of_points = np.ascontiguousarray(codes.reshape(-1, LANE).T)
         counts = np.zeros((len(texts), len(self.languages)), np.int64)
         owner = np.repeat(np.arange(len(texts)), lanes)
-        for k, table in enumerate(self.automata):
-            state, found = np.zeros(steps.shape[1], np.int32), np.zeros(steps.shape[1], np.int32)
-            for step in steps:
-                state = table.take((state & -CLASSES) + step)
+        for k, (classes, table) in enumerate(zip(self.classes, self.automata, strict=True)):
+            state, found = np.zeros(len(owner), np.int32), np.zeros(len(owner), np.int32)
+            for points in lanes_of_points:
+                state = table.take((state & -CLASSES) + classes.take(points))
                 found += state & 1
             counts[:, k] = np.bincount(owner, found + 1, len(texts))
         return counts
@@ -134,29 +138,32 @@ class LanguageModel:
 def learn(samples: dict[str, str]) -> LanguageModel:
     """Build a model from labelled text per language."""
     texts = {lang: _letters(text) for lang, text in sorted(samples.items())}
-    letters = pd.Series(list("".join(texts.values())), dtype=object).value_counts()
-    kept = sorted(c for c in letters.index if c != " ")
-    kept = sorted(kept, key=lambda c: -letters[c])[: CLASSES - 3]
-    number = {c: i + 3 for i, c in enumerate(kept)}
-    classes = np.full(0x10000, OTHER, np.uint8)
-    for point in range(0xFFFF):
-        if (c := chr(point)).isalpha():
-            classes[point] = number.get(c.lower(), STRANGE)
-    points = lambda text: classes[np.minimum(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32), 0xFFFF)]
-    return LanguageModel(list(texts), classes, [suffix_automaton(points(t)) for t in texts.values()])
+    alphabet = [(point, c.lower()) for point in range(HIGH) if (c := chr(point)).isalpha()]
+    tables, automata = [], []
+    for text in texts.values():
+        letters = Counter(text)
+        kept = sorted(letters.keys() - {" "}, key=lambda c: (-letters[c], c))
+        number = dict.fromkeys(kept, RARE) | {c: i for i, c in enumerate(kept[: CLASSES - RARE - 1], RARE + 1)}
+        classes = np.full(NO_POINT + 1, OTHER, np.int32)
+        classes[[point for point, _ in alphabet]] = [number.get(c, STRANGE) for _, c in alphabet]
+        classes[NO_POINT] = PAD
+        tables.append(classes)
+        automata.append(suffix_automaton(classes[_points(text)]))
+    return LanguageModel(list(texts), tables, automata)
 
 
 def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id", per_language: int = 60, sample_chars: int = 24_000) -> LanguageModel:
     """Learn each language from at most ``per_language`` documents, picked by a hash of their id.
 
     ``sample_chars`` characters are used per language, an equal share of each
-    picked document first. Rows with a NULL text or language are passed over.
+    picked document first. Rows with a NULL id, text or language are passed over, and of
+    rows that share an id and a language one counts.
     """
     rows = docs.select(F.col(doc_id).alias("id"), F.col(lang).alias("l"), F.col(text).alias("t")).where("l IS NOT NULL AND t IS NOT NULL")
     order = Window.partitionBy("l").orderBy(F.xxhash64("id"), "id")
-    picked = rows.select("id", "l").withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
+    picked = rows.select("id", "l").distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
     # at most per_language ids for each language
-    found = rows.join(F.broadcast(picked), ["id", "l"]).select("l", "n", F.substring("t", 1, sample_chars).alias("t")).toPandas()
+    found = rows.join(F.broadcast(picked), ["id", "l"]).groupBy("l", "n").agg(F.min(F.substring("t", 1, sample_chars)).alias("t")).toPandas()
     samples = {}
     for name, group in found.sort_values(["n", "t"]).groupby("l"):
         share = max(1, 2 * sample_chars // len(group))
@@ -172,3 +179,10 @@ def language(text: Column, model: LanguageModel) -> Column:
     """
     read = F.pandas_udf(lambda texts: model.predict(texts), "lang string, score double")(F.when(text.rlike(r"\p{L}"), text))
     return read
+
+
+def unfamiliar(text: Column, model: LanguageModel) -> Column:
+    """The share of a text's letters that no learned language was seen with, 0 to 1; NULL for a NULL text."""
+    seen = [chr(p) for p in range(HIGH) if any(classes[p] >= RARE for classes in model.classes)]
+    strange = F.regexp_count(text, F.lit(r"[\p{L}&&[^" + "".join(seen) + "]]")) if seen else F.regexp_count(text, F.lit(r"\p{L}"))
+    return strange / F.greatest(F.regexp_count(text, F.lit(r"\p{L}")), F.lit(1))

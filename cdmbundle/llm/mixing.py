@@ -21,7 +21,7 @@ import math
 import numpy as np
 import pandas as pd
 import zlib
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cdmbundle.session import work_dir
@@ -29,6 +29,8 @@ from cdmbundle.session import work_dir
 WORD = r"[^\x20\x09-\x0D]+"
 GROUP = 2_000
 FAN_IN = 64
+#: At most so many copies of one row share a group.
+SPREAD = 1024
 
 
 def targets(sizes: dict[str | None, int], weights: tuple[float, ...] = (3, 1, 2), growth: float = 1.5, most: float = 2.0) -> dict[str | None, float]:
@@ -74,28 +76,34 @@ def settle(chance: np.ndarray, size: np.ndarray, random: np.random.Generator) ->
     return np.array(p)
 
 
-def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), growth: float = 1.5, most: float = 2.0, text: str = "text", source: str = "source", doc_id: str = "doc_id", seed: int = 11) -> DataFrame:
+def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), growth: float = 1.5, most: float = 2.0, text: str = "text", source: str = "source", doc_id: str = "doc_id", seed: int = 11, row: str | None = None) -> DataFrame:
     """Decide how often each document appears in the mix.
 
     Returns one row per input row: ``doc_id``, ``source``, ``size`` (words of the
     whole text, 0 for NULL), ``source_size``, ``target``, ``copies`` and ``taken``
     (size times copies). A document without words has no copies. The
     choice depends on the rows and ``seed`` alone. Repeated rows are rounded one
-    by one. One row per source passes through the driver.
+    by one, spread over many groups. One row per source passes through the driver.
+    ``row``, a column that tells rows apart, is returned as well if it is named.
     """
     work_dir(docs.sparkSession)
-    sized = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size")).checkpoint()
+    number = F.monotonically_increasing_id() if row is None else F.col(row)
+    # as text, since a NULL would turn the ids of its group into fractions
+    given = [F.col(doc_id).cast("string").alias("doc_id"), F.col(source).alias("source"), number.cast("long").alias("row")]
+    sized = docs.select(*given, F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    nth = F.row_number().over(Window.partitionBy("doc_id", "size", F.pmod("row", F.lit(SPREAD))).orderBy("row"))
+    sized = sized.withColumn("nth", nth).checkpoint()
     totals = {r["source"]: (r["size"], r["n"]) for r in sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()}
     goal = targets({s: n for s, (n, _) in totals.items()}, weights, growth, most)
     plan = docs.sparkSession.createDataFrame([(s, n, float(goal[s]), goal[s] / n if n else 0.0) for s, (n, _) in totals.items()], "name string, source_size long, target double, rate double")
     groups = max(1, math.ceil(max((n for _, n in totals.values()), default=0) / GROUP))
     planned = sized.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name"))).drop("name")
-    rows = planned.select("*", F.floor("rate").cast("int").alias("copies"), F.when(F.col("size") > 0, F.col("rate") - F.floor("rate")).otherwise(0.0).alias("chance"), F.pmod(F.xxhash64("doc_id", "size"), F.lit(groups)).alias("part")).drop("rate")
+    rows = planned.select("*", F.floor("rate").cast("int").alias("copies"), F.when(F.col("size") > 0, F.col("rate") - F.floor("rate")).otherwise(0.0).alias("chance"), F.pmod(F.xxhash64("doc_id", "size", "nth"), F.lit(groups)).alias("part")).drop("rate")
 
     def trade(level: int):
         def one(group: pd.DataFrame) -> pd.DataFrame:
             # the largest first, so that the one left over is small
-            group = group.sort_values(["size", "doc_id", "copies", "chance"], ascending=False, kind="stable")
+            group = group.sort_values(["size", "doc_id", "nth", "row"], ascending=False, kind="stable")
             name = group["source"].iloc[0]
             key = zlib.crc32(name.encode()) if isinstance(name, str) else 0
             random = np.random.default_rng([seed, level, key, int(group["part"].iloc[0])])
@@ -116,4 +124,5 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), growth: float =
     # the one document left per source is rounded by a hash of its id
     draw = F.pmod(F.xxhash64("doc_id", "size", F.lit(seed)), F.lit(1 << 20)) / (1 << 20)
     copies = F.when(F.col("size") > 0, F.col("copies") + (draw < F.col("chance")).cast("int")).otherwise(0)
-    return rows.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken"))
+    named = [F.col("doc_id").cast(docs.schema[doc_id].dataType).alias("doc_id"), *([F.col("row").alias(row)] if row is not None else [])]
+    return rows.select(*named, "source", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken"))

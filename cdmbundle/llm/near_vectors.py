@@ -31,6 +31,7 @@ from cdmbundle.session import work_dir
 #: Rounding allowance on distances in the candidate search; the verification is exact.
 SLACK = 1e-6
 ROWS_AT_ONCE = 256
+PAIRS_AT_ONCE = 1 << 16
 
 
 def _blocks(width: int, most: int) -> list[slice]:
@@ -79,6 +80,12 @@ def _gather(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
+def _admitted(one: np.ndarray, other: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows whose squared distance in a block is at most its share, give or take rounding."""
+    square = lambda v: np.einsum("ij,ij->i", v, v)
+    return np.nonzero(square(one)[:, None] + square(other) - 2 * one @ other.T <= share + SLACK)
+
+
 def _meet(cosine: float, most_blocks: int):
     """Verify the guests of a tile against the vectors at home there."""
 
@@ -92,8 +99,11 @@ def _meet(cosine: float, most_blocks: int):
         links = np.zeros(len(group), np.int64)
         for at in range(0, len(guests), ROWS_AT_ONCE):
             some = guests[at : at + ROWS_AT_ONCE]
-            a, b = np.nonzero(rows[some] @ rows[hosts].T >= cosine)
+            a, b = _admitted(turned[some, blocks[k]], turned[hosts, blocks[k]], shares[k])
             a, b = some[a], hosts[b]
+            # cosines are computed for pairs within the block's share only
+            near = np.concatenate([np.einsum("ij,ij->i", rows[a[i : i + PAIRS_AT_ONCE]], rows[b[i : i + PAIRS_AT_ONCE]]) for i in range(0, len(a) or 1, PAIRS_AT_ONCE)]) >= cosine
+            a, b = a[near], b[near]
             new = a != b
             for j in range(k):  # pairs that an earlier block admits count there
                 gap = turned[a, blocks[j]] - turned[b, blocks[j]]

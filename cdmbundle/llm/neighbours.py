@@ -15,6 +15,7 @@ side has to fit in one.
 from __future__ import annotations
 
 import math
+import zlib
 
 import numpy as np
 import pandas as pd
@@ -60,11 +61,11 @@ def search_slice(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, quer
             # a shared pivot shortens the footrule by twice the smaller of the two places left
             shared[row[posts]] += np.minimum(weight[posts], prefix - at)
         some = np.argpartition(-shared, take - 1)[:take]
-        some = some[ids[some] != number]
+        some = some[(ids[some] != number) | (vectors[some] != query).any(1)]
         score = np.einsum("ij,j->i", vectors[some], query)
         best = np.lexsort((ids[some], -score))[:k]
-        found.append(pd.DataFrame({"query_id": number, "vec_id": ids[some[best]], "score": score[best]}))
-    return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        found.append(pd.DataFrame({"query_id": number, "asked": zlib.crc32(query.tobytes()), "vec_id": ids[some[best]], "score": score[best]}))
+    return pd.concat(found) if found else pd.DataFrame({"query_id": [], "asked": [], "vec_id": [], "score": []})
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vector: str = "embedding", vec_id: str = "vec_id", pivots: int = 256, prefix: int = 64, part: float = 0.3, slice_rows: int = 4096, query_rows: int = 8192) -> DataFrame:
@@ -74,7 +75,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vector: str = "
     product in double precision; ties go to the smaller id. Both tables have the
     columns ``vec_id`` and ``vector``. Rows with a NULL id, and vectors that are
     NULL, zero or hold a NULL or non-finite component, take no part; nor do
-    vectors of another length than most. Repeated rows count once.
+    vectors of another length than most. Repeated rows count once; different vectors
+    with one id are rows of their own, and each of them that is asked for has its own ranks.
 
     ``pivots`` vectors, picked by a hash of their id, form the index; ``part`` of
     each slice is reranked. Larger values find more of the true neighbours.
@@ -84,10 +86,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vector: str = "
     rows, asked = vectors.select(*columns).where(kept), queries.select(*columns).where(kept)
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     about = rows.groupBy(F.size("vector").alias("width")).agg(F.count("*").alias("n"), F.max(length).alias("longest")).orderBy(F.desc("n"), "width").first()
-    schema = "query_id long, vec_id long, score double"
+    schema = "query_id long, asked long, vec_id long, score double"
     if about is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    rows, asked = (t.where(F.size("vector") == about["width"]).dropDuplicates(["id"]) for t in (rows, asked))
+    rows, asked = (t.where(F.size("vector") == about["width"]).dropDuplicates(["id", "vector"]) for t in (rows, asked))
     chosen = matrix(rows.orderBy(F.xxhash64("id"), "id").limit(pivots).toPandas()["vector"])
     slices, blocks = math.ceil(about["n"] / slice_rows), math.ceil(max(asked.count(), 1) / query_rows)
     each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
@@ -96,9 +98,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vector: str = "
 
     def search(some: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         if not len(some) or not len(wanted):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+            return pd.DataFrame({"query_id": [], "asked": [], "vec_id": [], "score": []})
         return search_slice(matrix(some["vector"]), some["id"].to_numpy(), matrix(wanted["vector"]), wanted["id"].to_numpy(), chosen, about["longest"], k, prefix, part)
 
     found = stored.groupBy("slice", "block").cogroup(sent.groupBy("slice", "block")).applyInPandas(search, schema)
-    best = F.expr("row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)").cast("int")
+    best = F.expr("row_number() OVER (PARTITION BY query_id, asked ORDER BY score DESC, vec_id)").cast("int")
     return found.select("query_id", best.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -132,11 +132,19 @@ def lattice_paths(units: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def word_dictionary(texts: DataFrame, model: PieceModel, size: int = 200_000, longest: int = 40) -> dict[str, list[int]]:
-    """Encode the ``size`` most frequent words of up to ``longest`` characters in the one text column of ``texts``."""
+    """Encode the most frequent words, up to ``size`` of them and of up to ``longest`` characters in the one text column of ``texts``."""
     work_dir(texts.sparkSession)
     words = texts.select(F.explode(F.split(F.col(f"`{texts.columns[0]}`"), " ")).alias("word")).groupBy("word").count()
     common = words.where(F.length("word").between(1, longest) & (F.col("count") > 1) & ~F.contains("word", F.lit(BLANK)))
-    common = common.orderBy(F.desc("count"), "word").limit(size).select("word").checkpoint()
+    # steps of a twentieth, so that the words of each step can be counted on the driver
+    steps = common.select("word", F.floor(F.log(1.05, "count")).alias("step")).checkpoint()
+    left, least = size, 0
+    for step in steps.groupBy("step").count().orderBy(F.desc("step")).collect():
+        if step["count"] > left:
+            least = step["step"] + 1
+            break
+        left -= step["count"]
+    common = steps.where(F.col("step") >= least).select("word")
     units = common.select(F.explode(F.regexp_extract_all(F.concat(F.lit(BLANK), "word"), F.lit(JAVA_UNIT), F.lit(0))).alias("unit")).distinct()
     # at most `size` words, and their units
     paths = lattice_paths(units, model).toPandas()

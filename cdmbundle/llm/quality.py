@@ -125,6 +125,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 1500, text:
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("binary").alias("t")).where("t IS NOT NULL")
     # at most 2 * per_class ids
     sample = texts.join(F.broadcast(picked), "id").select("id", "y", F.pandas_udf(_counts, "array<float>")("t").alias("f"))
+    # of documents that share an id, one counts
+    sample = sample.groupBy("id", "y").agg(F.min("f").alias("f"))
     # one task fits the bounded sample, so that only the model reaches the driver
     model = sample.repartition(1).mapInPandas(_fit, "odds array<float>, bias double").toPandas()
     return QualityModel(np.asarray(model["odds"][0], np.float32), float(model["bias"][0]))

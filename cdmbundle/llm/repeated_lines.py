@@ -23,11 +23,10 @@ from cdmbundle.session import work_dir
 BLANKS = " \t\n\x0b\f\r"
 
 
-def line_key(line: Column) -> Column:
-    """What makes two lines equal: outer ASCII white space is cut and A-Z lower-cased."""
-    cut = F.btrim(line, F.lit(BLANKS))
+def same_case(line: Column) -> Column:
+    """A-Z in lower case, and nothing else."""
     # lower() changes only A-Z in ASCII text, and is much faster there
-    return F.when(F.octet_length(cut) == F.length(cut), F.lower(cut)).otherwise(F.translate(cut, string.ascii_uppercase, string.ascii_lowercase))
+    return F.when(F.octet_length(line) == F.length(line), F.lower(line)).otherwise(F.translate(line, string.ascii_uppercase, string.ascii_lowercase))
 
 
 def _whole(text: str) -> Column:
@@ -41,7 +40,8 @@ def _print(text: str) -> Column:
 def keep_bitmaps(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", least_length: int = 40, least_documents: int = 5) -> DataFrame:
     """The lines to keep of every document that loses some.
 
-    A line of at least ``least_length`` characters that at least ``least_documents``
+    Lines are equal if they are so without outer ASCII white space and with A-Z in lower
+    case. A line of at least ``least_length`` characters that at least ``least_documents``
     documents hold loses all its occurrences except those in the document with the
     largest id. Returns ``doc_id``, ``print`` (MD5 of the text) and ``keep``, the runs
     of kept lines (``first`` from 0, ``lines``), which is empty if nothing is kept.
@@ -51,9 +51,10 @@ def keep_bitmaps(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", le
     """
     work_dir(docs.sparkSession)
     lines = docs.select(F.col(doc_id).alias("doc_id"), _print(text).alias("print"), F.posexplode(F.split(_whole(text), "\n", -1)).alias("place", "line"))
-    keys = lines.where(F.length("line") >= least_length).select("doc_id", "print", "place", line_key(F.col("line")).alias("key"))
+    cut = lines.where(F.length("line") >= least_length).select("doc_id", "print", "place", F.btrim("line", F.lit(BLANKS)).alias("line"))
     owner = F.when(F.col("doc_id").isNull(), F.col("print")).alias("owner")
-    hashes = keys.where(F.length("key") >= least_length).select(F.xxhash64("key").alias("hash"), F.xxhash64(F.lit(1), "key").alias("more"), "doc_id", owner, "print", "place")
+    keys = cut.where(F.length("line") >= least_length).select("doc_id", "print", owner, "place", same_case(F.col("line")).alias("key"))
+    hashes = keys.select(F.xxhash64("key").alias("hash"), F.xxhash64(F.lit(1), "key").alias("more"), "doc_id", "owner", "print", "place")
     dealt = hashes.repartitionByRange("hash", "more", "doc_id", "owner").sortWithinPartitions("hash", "more", "doc_id", "owner", "place")
     nth = F.row_number().over(Window.partitionBy("hash", "more", "doc_id", "owner").orderBy("place"))
     held = dealt.select("hash", "more", F.struct("doc_id", "owner").alias("doc"), "print", "place", (nth == 1).alias("opens")).checkpoint()

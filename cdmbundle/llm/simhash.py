@@ -135,11 +135,13 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     ``component_id``, the smallest id of the group. NULL, empty and blank texts
     have fingerprint zero and group like any other. Repeated rows stay repeated.
     A NULL id never names a group: its group takes the smallest other id, or NULL.
+    Fingerprints are linked, not ids, so documents without an id hold groups together too.
     """
     work_dir(docs.sparkSession)
     digest = F.pandas_udf(lambda texts: texts.map(lambda t: simhash(t, shingle)).astype("int64"), "long")
     marked = docs.select(F.col(doc_id).alias("doc_id"), digest(F.col(text).cast("binary")).alias("print")).checkpoint()
     classes = marked.groupBy("print").agg(F.min("doc_id").alias("id")).checkpoint()
-    groups = connected_components(fingerprint_links(classes.where("id IS NOT NULL")))
-    named = classes.join(groups, F.col("id") == F.col("node"), "left").select("print", F.coalesce("component", "id").alias("component_id"))
+    groups = connected_components(fingerprint_links(classes.select("print", F.col("print").alias("id"))))
+    rooted = classes.join(groups, F.col("print") == F.col("node"), "left").select("print", "id", F.coalesce("component", "print").alias("root"))
+    named = rooted.join(rooted.groupBy("root").agg(F.min("id").alias("component_id")), "root").select("print", "component_id")
     return marked.join(named, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")

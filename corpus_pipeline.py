@@ -8,7 +8,7 @@ output of a stage is written as Parquet and read again as the next one's input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdmbundle.llm import langid, mixing, pieces, quality, simhash
@@ -18,9 +18,15 @@ from cdmbundle.session import fresh_path
 LEAST_QUALITY = 0.5
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """Number the rows that share a doc_id, in the same order on every run."""
-    return docs.withColumn("_nth", F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64(*docs.columns))))
+def _with_row(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Give every row a number of its own, since ids may repeat or be missing, under a name that is free.
+
+    A stage's input is a written table, which falls into the same rows each time it is read.
+    """
+    name = "row"
+    while name in docs.columns:
+        name += "_"
+    return docs.withColumn(name, F.monotonically_increasing_id()), name
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,30 +36,31 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents whose language can be told."""
+    """Keep documents in a known language: with letters, at most half of them unknown to every learned language."""
     model = langid.fit_languages(docs)
-    return docs.where(langid.language(F.col("text"), model)["lang"] != "und")
+    known = langid.unfamiliar(F.col("text"), model) <= 0.5
+    return docs.where(known & (langid.language(F.col("text"), model)["lang"] != "und"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each near-duplicate group; documents without an id stay."""
-    groups = simhash.near_duplicates(docs)
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = _numbered(docs.join(others, "doc_id", "left_anti").select(docs.columns))
-    return kept.where("_nth = 1 OR doc_id IS NULL").drop("_nth")
+    """Keep the first row of each group of near duplicates."""
+    rows, row = _with_row(docs)
+    groups = simhash.near_duplicates(rows, doc_id=row)
+    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(row))
+    return rows.join(others, row, "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that the sources meet their target weights."""
-    copies = mixing.mix(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.sort_array(F.collect_list("copies")).alias("_copies"))
-    chosen = _numbered(docs).join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-    times = F.explode(F.array_repeat(F.lit(0), F.element_at("_copies", F.col("_nth"))))
-    return chosen.select(*docs.columns, times.alias("_copy")).drop("_copy")
+    rows, row = _with_row(docs)
+    copies = mixing.mix(rows, row=row).where("copies > 0").select(row, F.sequence(F.lit(1), "copies").alias(f"{row}_copies"))
+    chosen = rows.join(copies, row)
+    return chosen.select(*docs.columns, F.explode(f"{row}_copies").alias(f"{row}_copy")).select(*docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add the piece ids of every text."""
-    return docs.withColumn("ids", pieces.encode_all(docs, pieces.load_model())["ids"])
+    """Add the piece ids of every text as ``ids``, or ``piece_ids`` if the documents have such a column."""
+    return docs.select("*", pieces.encode_all(docs, pieces.load_model())["ids"].alias("ids" if "ids" not in docs.columns else "piece_ids"))
 
 
 STAGES = [

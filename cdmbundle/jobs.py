@@ -33,6 +33,7 @@ from cdmbundle.operators.eras import CONDITION_ERA_COLUMNS, DRUG_ERA_COLUMNS, bu
 from cdmbundle.operators.extract import extract, extract_custom_sql, extract_tables, tables_plan
 from cdmbundle.operators.matching import match_controls
 from cdmbundle.operators.omop import BUILTIN_TABLES, CONTRACTS
+from cdmbundle.operators.phenotype import CONCEPTS, Phenotype, case_control_balance, phenotype_flags
 from cdmbundle.operators.reports import Site, data_counts, manifest, manifest_for_file, row_count, version_lookup
 from cdmbundle.operators.shift import DateShift
 from cdmbundle.plans.bundle import PARTS, SINGLE, bundle_files, export_bundle, table_file
@@ -517,6 +518,26 @@ def era_tables(spark: SparkSession, root: str) -> DataFrame:
     return written(drugs, "drug", DRUG_ERA_COLUMNS).unionByName(without_gaps)
 
 
+#: Example code lists: what a study would give as lists of concept ids.
+EXAMPLE_PHENOTYPE = Phenotype(
+    strong="condition_concept_id <> 0 AND condition_concept_id % 20 = 0",
+    weak="condition_concept_id % 10 IN (2, 3, 4)",
+    test="measurement_concept_id % 10 = 1",
+    positive="value_as_concept_id = 9961",
+)
+
+
+def phenotype_persons(spark: SparkSession, root: str) -> DataFrame:
+    """Persons who meet the example phenotype, with the criteria they meet."""
+    tables = load(spark, root, ["condition_occurrence", "measurement"])
+    return phenotype_flags(tables["condition_occurrence"], tables["measurement"], EXAMPLE_PHENOTYPE)
+
+
+def cohort_balance(spark: SparkSession, root: str) -> DataFrame:
+    """How common each diagnosis, drug, procedure and lab test is among cases and controls."""
+    return case_control_balance(load(spark, root, ["control_map"])["control_map"], load(spark, root, CONCEPTS))
+
+
 def matched_controls(spark: SparkSession, root: str) -> DataFrame:
     """Two controls of the same sex and nearest age for every person who met the study phenotype."""
     tables = load(spark, root, ["pre_cohort", "person"])

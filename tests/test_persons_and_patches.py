@@ -6,7 +6,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from cdmbundle.jobs import EXAMPLE_PHENOTYPE
 from cdmbundle.operators.matching import match_controls
+from cdmbundle.operators.phenotype import case_control_balance, phenotype_flags
 from cdmbundle.operators.same_patient import EVENTS, duplicate_patients
 from cdmbundle.plans.patch import PatchMismatchError, apply_patch, write_patch
 from cdmbundle.sinks.dialects import TABLE
@@ -89,3 +91,36 @@ def test_a_patch_turns_one_bundle_into_the_next(spark, scratch):
     with pytest.raises(PatchMismatchError, match="T 2"):
         apply_patch(spark, two, f"{scratch}-patch0", f"{scratch}-refused", ["t"])
     assert not HadoopFS(spark, scratch).exists(f"{scratch}-refused")
+
+
+def test_phenotype_and_balance_match_brute_force(spark):
+    random, days = np.random.default_rng(9), [None, dt.date(2020, 1, 1), dt.date(2020, 1, 2)]
+    pick = lambda *values: values[random.integers(len(values))]
+    dx = [(pick(None, *range(1, 30)), pick(None, 0, 20, 22, 23, 25), pick(*days)) for _ in range(120)]
+    labs = [(pick(None, *range(1, 40)), pick(None, 0, 21, 25), pick(None, 9961, 1)) for _ in range(60)]
+    want = {}
+    for p in range(1, 40):
+        mine = [(c, d) for q, c, d in dx if q == p]
+        tests = [v for q, c, v in labs if q == p and c == 21]
+        flags = any(c == 20 for c, _ in mine), any({(22, d), (23, d)} <= set(mine) for d in days[1:]), bool(tests), 9961 in tests
+        if any(flags):
+            want[p] = tuple(map(int, flags))
+    conditions = spark.createDataFrame(dx, "person_id long, condition_concept_id long, condition_start_date date")
+    measurements = spark.createDataFrame(labs, "person_id long, measurement_concept_id long, value_as_concept_id long")
+    assert {r[0]: tuple(r)[1:] for r in phenotype_flags(conditions, measurements, EXAMPLE_PHENOTYPE).collect()} == want and want
+
+    pairs = [(i, pick(None, 3, *range(10, 35))) for i in range(1, 12) for _ in range(2)]
+    empty = spark.createDataFrame([], "person_id long, drug_concept_id long, procedure_concept_id long")
+    tables = {"condition_occurrence": conditions, "measurement": measurements, "drug_exposure": empty, "procedure_occurrence": empty}
+    cases = {a for a, _ in pairs}
+    controls = {b for _, b in pairs} - cases - {None}
+    found = {tuple(r)[:2]: tuple(r)[2:] for r in case_control_balance(spark.createDataFrame(pairs, "case_person_id long, control_person_id long"), tables).collect()}
+    for name, rows in (("condition_occurrence", dx), ("measurement", labs)):
+        for concept in {c for _, c, _ in rows} - {None}:
+            having = {p for p, c, _ in rows if c == concept}
+            a, b = len(having & cases), len(having & controls)
+            p, q = a / len(cases), b / len(controls)
+            spread = ((p * (1 - p) + q * (1 - q)) / 2) ** 0.5
+            if a or b:
+                assert found.pop((name, concept)) == (a, b, pytest.approx((p - q) / spread) if spread else None)
+    assert not found

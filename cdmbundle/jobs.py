@@ -29,6 +29,7 @@ from cdmbundle.functions.columns import (
 from cdmbundle.operators import cohort as cohort_ops
 from cdmbundle.operators import quality
 from cdmbundle.operators.contracts import TIMESTAMP, contract_sql
+from cdmbundle.operators.drug_mentions import drug_mentions
 from cdmbundle.operators.eras import CONDITION_ERA_COLUMNS, DRUG_ERA_COLUMNS, build_condition_eras, build_drug_eras
 from cdmbundle.operators.extract import extract, extract_custom_sql, extract_tables, tables_plan
 from cdmbundle.operators.matching import match_controls
@@ -36,6 +37,7 @@ from cdmbundle.operators.omop import BUILTIN_TABLES, CONTRACTS
 from cdmbundle.operators.phenotype import CONCEPTS, Phenotype, case_control_balance, phenotype_flags
 from cdmbundle.operators.reports import Site, data_counts, manifest, manifest_for_file, row_count, version_lookup
 from cdmbundle.operators.shift import DateShift
+from cdmbundle.operators.visit_links import EVENT_DAYS, repair_visit_links
 from cdmbundle.plans.bundle import PARTS, SINGLE, bundle_files, export_bundle, table_file
 from cdmbundle.plans.verify import bundle_inventory, leak_scan, table_digests, verify_bundle
 from cdmbundle.session import fresh_path, pin_utc
@@ -544,6 +546,27 @@ def matched_controls(spark: SparkSession, root: str) -> DataFrame:
     return match_controls(tables["pre_cohort"], tables["person"])
 
 
+def note_nlp(spark: SparkSession, root: str) -> DataFrame:
+    """Deliver every drug that the notes name as the site table NOTE_NLP, and read its mentions back."""
+    tables = load(spark, root, ["note", "drug_exposure"])
+    found = drug_mentions(tables["note"], tables["drug_exposure"])
+    folder = fresh_path(spark, "note-nlp")
+    path = f"{folder}/{table_file('note_nlp')}"
+    HadoopFS(spark, folder).mkdirs(f"{folder}/DATAFILES")
+    write_single_file(found.select((F.monotonically_increasing_id() + 1).alias("note_nlp_id"), "*"), path)
+    rows = read_table_file(spark, path, ["note_nlp_id", *found.columns])
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in found.schema])
+
+
+def visit_links(spark: SparkSession, root: str) -> DataFrame:
+    """Write the five event tables with repaired visit links, and report every repair."""
+    repaired, report = repair_visit_links(load(spark, root, EVENT_DAYS), load(spark, root, ["visit_occurrence"])["visit_occurrence"])
+    folder = fresh_path(spark, "repaired-links")
+    for name, rows in repaired.items():
+        rows.write.parquet(f"{folder}/{name}")
+    return report
+
+
 def inventory(spark: SparkSession, bundle_path: str) -> DataFrame:
     return bundle_inventory(spark, bundle_path)
 

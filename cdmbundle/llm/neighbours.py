@@ -48,24 +48,26 @@ def places(rows: np.ndarray, longest: float, pivots: np.ndarray, prefix: int) ->
 def search_slice(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, pivots: np.ndarray, longest: float, k: int, prefix: int, part: float) -> pd.DataFrame:
     """The best ``k`` of one slice for each query, after reranking ``part`` of the slice (``10 * k`` at least)."""
     prefix = min(prefix, len(pivots))
-    seen = places(vectors, longest, pivots, prefix)
-    order = np.argsort(seen, axis=None, kind="stable")
-    row, place = np.divmod(order, prefix)
-    bounds = np.searchsorted(seen.ravel()[order], np.arange(len(pivots) + 1))
-    weight = (prefix - place).astype(np.int32)
+    # a row per pivot: how many places each vector has left after it, 0 where it is not among the vector's nearest
+    lists = np.zeros((len(pivots), len(ids)), np.uint16 if prefix * (prefix + 1) < 2**17 else np.uint32)
+    left = np.arange(prefix, 0, -1).astype(lists.dtype)
+    lists[places(vectors, longest, pivots, prefix), np.arange(len(ids))[:, None]] = left
     take, found = min(len(ids), max(10 * k, math.ceil(part * len(ids)))), []
-    for number, query, nearest in zip(query_ids, queries, first(queries @ pivots.T, prefix), strict=True):
-        shared = np.zeros(len(ids), np.int32)
-        for at, pivot in enumerate(nearest):
-            posts = slice(bounds[pivot], bounds[pivot + 1])
-            # a shared pivot shortens the footrule by twice the smaller of the two places left
-            shared[row[posts]] += np.minimum(weight[posts], prefix - at)
-        some = np.argpartition(-shared, take - 1)[:take]
-        some = some[(ids[some] != number) | (vectors[some] != query).any(1)]
+    for number, query, near in zip(query_ids, queries, first(queries @ pivots.T, prefix), strict=True):
+        # a shared pivot shortens the footrule by twice the smaller of the two places left
+        shared = np.minimum(lists[near], left[:, None]).sum(0, dtype=lists.dtype)
+        some = np.argpartition(shared, len(ids) - take)[len(ids) - take :]
+        other = ids[some] != number
+        other[~other] = (vectors[some[~other]] != query).any(1)
+        some = some[other]
         score = np.einsum("ij,j->i", vectors[some], query)
+        if len(some) > k:
+            good = score >= np.partition(score, len(some) - k)[len(some) - k]
+            some, score = some[good], score[good]
         best = np.lexsort((ids[some], -score))[:k]
-        found.append(pd.DataFrame({"query_id": number, "asked": zlib.crc32(query.tobytes()), "vec_id": ids[some[best]], "score": score[best]}))
-    return pd.concat(found) if found else pd.DataFrame({"query_id": [], "asked": [], "vec_id": [], "score": []})
+        found.append((np.full(len(best), number), np.full(len(best), zlib.crc32(query.tobytes())), ids[some[best]], score[best]))
+    columns = [np.concatenate(each) for each in zip(*found, strict=True)] or [[]] * 4
+    return pd.DataFrame(dict(zip(("query_id", "asked", "vec_id", "score"), columns, strict=True)))
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vector: str = "embedding", vec_id: str = "vec_id", pivots: int = 256, prefix: int = 64, part: float = 0.3, slice_rows: int = 4096, query_rows: int = 8192) -> DataFrame:

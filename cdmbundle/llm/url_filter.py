@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cdmbundle.operators.lookups import stored
+
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
@@ -74,7 +76,10 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str] = RULES, url: str = "u
     rows = rows.withColumn("ruled", ruled)
 
     labelled = rows.where("ruled IS NOT NULL").select("url", "host", "path", "suffix", (F.col("ruled") == "block").cast("double").alias("label"))
-    labelled = labelled.orderBy(F.xxhash64("url"), "url").limit(sample).cache()
+    # about three times the sample passes the bound on the hash, so the sort stays small however many URLs there are
+    share = min(1.0, 3 * sample / max(labelled.count(), 1))
+    low = labelled.where(F.xxhash64("url") <= min(int(share * 2**64) - 2**63, 2**63 - 1))
+    labelled = stored(low.orderBy(F.xxhash64("url"), "url").limit(sample), "labelled-urls")
     shares = labelled.agg(F.count("*").alias("n"), F.avg("label").alias("blocked")).first()
     if not shares["n"] or shares["blocked"] in (0.0, 1.0):
         learned = F.lit("block" if shares["blocked"] == 1.0 else "allow")

@@ -4,7 +4,7 @@ Passages of a file are compared with licence notices (headers, the wording of
 licence files, names of licences) by the cosine of their TF-IDF vectors. A passage
 has as many words as the notice and may cross line ends. Since a licence differs
 from its other versions and variants in single words, such words have to agree,
-whatever the cosine. Files without a notice take the licence of the nearest
+whatever the cosine. A notice that is denied ("not licensed under ...") does not count. Files without a notice take the licence of the nearest
 directory above them that has a licence file.
 
 A notice is compared only where a file has its rarest required word.
@@ -40,6 +40,9 @@ PASSAGES = (
     ("Unlicense", "This is free and *unencumbered* software released into the public *domain*"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the *Mozilla* Public License, v. *2.0*. If a copy of the MPL was not distributed with this file, You can obtain one at"),
     ("MPL-1.1", "The contents of this file are subject to the *Mozilla* Public License Version *1.1* (the \"License\"); you may not use this file except in compliance with the License"),
+    *((f"EPL-{version}", text.format(version)) for version in ("1.0", "2.0") for text in (
+        "*Eclipse* Public License v *{}* THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE PUBLIC LICENSE",
+        "This program and the accompanying materials are made available under the terms of the *Eclipse* Public License v *{}*")),
     ("Artistic-1.0", 'The "*Artistic* License" Preamble The intent of this document is to state the conditions under which a *Package* may be copied'),
     ("PSF-2.0", 'PYTHON SOFTWARE FOUNDATION LICENSE VERSION 2 1. This LICENSE *AGREEMENT* is between the *Python* Software Foundation ("PSF"), and the Individual or Organization ("*Licensee*") accessing and otherwise using this software ("Python") in source or binary form and its associated documentation. 2. Subject to the terms and conditions of this License Agreement, PSF hereby grants Licensee a nonexclusive, royalty-free, world-wide license'),
     (RESERVED, "*All* *rights* *reserved*"),
@@ -87,6 +90,12 @@ def _notices() -> Iterator[tuple[str, str]]:
 NOTICES = tuple(_notices())
 #: Words that make another licence of a passage in which they are not expected, as version numbers do.
 VARIANTS = frozenset({"lesser", "library", "affero"})
+#: A notice is denied if one of the first words stands before it, with none but linking words between.
+#: Ends of sentences are not seen, so "Why not? Licensed under ..." counts as denied.
+DENIALS = ("not", "never", "no", "neither", "nor", "isn", "aren", "wasn", "cannot")
+LINKING = ("t", "be", "been", "longer", "licensed", "released", "distributed", "published", "offered", "provided", "covered", "made", "available", "governed", "subject", "to", "under", "by", "the", "a", "an", "any", "terms", "conditions", "and", "of")
+#: Words before a notice that are looked at for a denial.
+LEAD = 10
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.-].*)?$"
 
 
@@ -104,7 +113,7 @@ def notice_matches(files: DataFrame, notices: Sequence[tuple[str, str]] = NOTICE
     of a notice between asterisks are required, all of them if none is marked. Of
     several notices in a file the one that accounts for most words counts, so a
     whole header outweighs a licence named in passing; ties go to the first licence
-    by name. A file under several licences thus gets one of them.
+    by name. Denied notices are left out. A file under several licences thus gets one of them.
     """
     spark = files.sparkSession
     marked = [(number, text, " ".join(re.findall(r"\*(.+?)\*", text)) or text) for number, (_, text) in enumerate(notices)]
@@ -131,11 +140,13 @@ def notice_matches(files: DataFrame, notices: Sequence[tuple[str, str]] = NOTICE
 
     reach, anchors = max(row[4] for row in table), sorted({row[2] for row in table})
     spots = F.filter(F.transform("words", lambda word, i: F.when(word.isin(anchors), i)), lambda i: i.isNotNull())
-    first = lambda i: F.greatest(i - reach, F.lit(0))
+    first = lambda i: F.greatest(i - reach - LEAD, F.lit(0))
     around = F.transform(spots, lambda i: F.struct(F.element_at("words", i + 1).alias("rarest"), (i - first(i)).alias("at"), F.slice("words", first(i) + 1, i - first(i) + reach).alias("near")))
     start = F.col("at") - F.col("place")
     passage = F.slice("near", F.greatest(start, F.lit(0)) + 1, F.col("size") + F.least(start, F.lit(0)))
-    passages = texts.select("key", F.inline(around)).join(F.broadcast(table_rows), "rarest").withColumn("passage", passage)
+    before = F.reverse(F.slice("near", F.greatest(start - LEAD, F.lit(0)) + 1, F.greatest(F.least(start, F.lit(LEAD)), F.lit(0))))
+    denied = F.coalesce(F.get(F.filter(before, lambda word: ~word.isin(*LINKING)), F.lit(0)).isin(*DENIALS), F.lit(False))
+    passages = texts.select("key", F.inline(around)).join(F.broadcast(table_rows), "rarest").withColumn("passage", passage).where(~denied)
     agreed = passages.where((F.size(F.array_except("required", "passage")) == 0) & ~F.arrays_overlap("others", "passage"))
     one = ["key", "notice", "licence", "size", "passage"]
     terms = agreed.select(one).distinct().select("*", F.explode(F.array_distinct("passage")).alias("term"))

@@ -2,7 +2,8 @@
 
 A rule names a host and the beginning of a path; it holds for the host and all
 its subdomains, and the longest rule that fits wins. URLs that a rule judges are
-the labelled examples from which the trees learn to judge the rest.
+the labelled examples from which the trees learn to judge the rest, along with
+any labelled URLs that the caller has.
 """
 
 from __future__ import annotations
@@ -13,13 +14,16 @@ from collections.abc import Mapping
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cdmbundle.operators.lookups import stored
 
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
+#: Parts of the examples, each described by what the other parts say of its host suffixes.
+FOLDS = 5
+
 
 def split_url(url: Column) -> tuple[Column, Column]:
     """Host (A-Z lower-cased) and path; both empty for NULL and where there is no ``://``."""
@@ -58,11 +62,11 @@ def lexical_features(url: Column, host: Column, path: Column) -> dict[str, Colum
     }
 
 
-def judge_urls(pages: DataFrame, rules: Mapping[str, str] = RULES, url: str = "url", page_id: str = "page_id", sample: int = 20_000, trees: int = 10, depth: int = 3, prior: float = 20.0) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Mapping[str, str] = RULES, url: str = "url", page_id: str = "page_id", sample: int = 20_000, trees: int = 10, depth: int = 3, prior: float = 20.0, examples: DataFrame | None = None) -> DataFrame:
     """Return ``page_id``, ``host``, ``path``, ``rule`` (or NULL) and ``verdict`` (allow or block) for every row.
 
-    The trees learn from at most ``sample`` URLs that a rule judges, picked by a
-    hash of the URL. They also know how often each host suffix (the last two
+    The trees learn from at most ``sample`` URLs, picked by a hash of the URL, out of those
+    that a rule judges and of ``examples`` (``url`` and ``verdict``; other verdicts than allow and block are left out). They also know how often each host suffix (the last two
     labels) is blocked in that sample, drawn towards the overall share as if by
     ``prior`` more URLs. If the sample holds one verdict only, the rest gets it;
     without a sample the rest is allowed.
@@ -76,6 +80,10 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str] = RULES, url: str = "u
     rows = rows.withColumn("ruled", ruled)
 
     labelled = rows.where("ruled IS NOT NULL").select("url", "host", "path", "suffix", (F.col("ruled") == "block").cast("double").alias("label"))
+    if examples is not None:
+        host, path = split_url(F.col("url"))
+        parts = examples.where("verdict IN ('allow', 'block')").select("url", host.alias("host"), path.alias("path"), "verdict")
+        labelled = labelled.union(parts.select("url", "host", "path", F.substring_index("host", ".", -2), (F.col("verdict") == "block").cast("double")))
     # about three times the sample passes the bound on the hash, so the sort stays small however many URLs there are
     share = min(1.0, 3 * sample / max(labelled.count(), 1))
     low = labelled.where(F.xxhash64("url") <= min(int(share * 2**64) - 2**63, 2**63 - 1))
@@ -86,12 +94,17 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str] = RULES, url: str = "u
         return rows.select("page_id", "host", "path", "rule", F.coalesce("ruled", learned).alias("verdict"))
     suffixes = labelled.groupBy("suffix").agg(((F.sum("label") + prior * shares["blocked"]) / (F.count("*") + prior)).alias("suffix_blocked"))
 
-    def described(some: DataFrame) -> DataFrame:
+    # an example's own label must not show in its suffix's share, so that comes from the other folds
+    suffix, fold = Window.partitionBy("suffix"), Window.partitionBy("suffix", F.pmod(F.xxhash64("url"), F.lit(FOLDS)))
+    others = lambda total: total.over(suffix) - total.over(fold)
+    taught = labelled.withColumn("suffix_blocked", (others(F.sum("label")) + prior * shares["blocked"]) / (others(F.count("*")) + prior))
+    known = rows.join(F.broadcast(suffixes), "suffix", "left").fillna(shares["blocked"], ["suffix_blocked"])  # at most `sample` suffixes
+
+    def described(known: DataFrame) -> DataFrame:
         features = lexical_features(F.col("url"), F.col("host"), F.col("path"))
-        known = some.join(F.broadcast(suffixes), "suffix", "left").fillna(shares["blocked"], ["suffix_blocked"])  # at most `sample` suffixes
         return VectorAssembler(inputCols=[*features, "suffix_blocked"], outputCol="features").transform(known.withColumns(features))
 
-    model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=3).fit(described(labelled).select("features", "label"))
-    judged = model.transform(described(rows))
+    model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=3).fit(described(taught).select("features", "label"))
+    judged = model.transform(described(known))
     learned = F.when(vector_to_array("probability")[1] > 0.5, "block").otherwise("allow")
     return judged.select("page_id", "host", "path", "rule", F.coalesce("ruled", learned).alias("verdict"))

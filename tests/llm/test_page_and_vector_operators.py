@@ -41,6 +41,15 @@ def test_rules_and_learned_verdicts(spark):
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_given_examples_teach_what_rules_do_not_say(spark):
+    url = lambda i, bad: f"http://site{i}.example/{'9' * 12 if bad else 'about'}/{i}"
+    known = [(url(i, i % 2), "block" if i % 2 else "allow") for i in range(200)]
+    examples = spark.createDataFrame([*known, (None, "allow"), (url(1, True), None), (url(3, True), "maybe")], "url string, verdict string")
+    pages = spark.createDataFrame([(i, url(i, i % 3 == 0)) for i in range(200, 300)], "page_id long, url string")
+    rows = url_filter.judge_urls(pages, rules={}, examples=examples).collect()
+    assert len(rows) == 100 and all(r.rule is None and (r.verdict == "block") == (r.page_id % 3 == 0) for r in rows)
+
+
 def vectors(spark, seed=1):
     random = np.random.default_rng(seed)
     base = random.standard_normal((150, 16))

@@ -106,6 +106,10 @@ def test_merged_sites_keep_links_and_share_no_id(spark, scratch, far):
     for kind, count in (("person", 5), ("visit", 3)):
         a, b = (new[kind, s] - {None} for s in "ab")
         assert len(a) == len(b) == count and not a & b
-    got = {r.table_name: tuple(r)[1:] for r in link_report(merged).collect()}
-    assert got == {"PERSON": (8, 8, 8, None), "DEATH": (8, 4, 4, None), "VISIT_OCCURRENCE": (4, 4, 4, 4), "MEASUREMENT": (6, 4, 4, 2), "PROVIDER": (0, 0, None, None)}
+    want = {"PERSON": (8, 8, 8, None), "DEATH": (8, 4, 4, None), "VISIT_OCCURRENCE": (4, 4, 4, 4), "MEASUREMENT": (6, 4, 4, 2), "PROVIDER": (0, 0, None, None)}
+    assert {r.table_name: tuple(r)[1:] for r in link_report(merged).collect()} == want
+    # 26 records, 2 to a task: the more records, the more tasks share the ids
+    dealt = link_report(merged, records_per_task=2)
+    assert {r.table_name: tuple(r)[1:] for r in dealt.collect()} == want
+    assert set(re.findall(r"RepartitionByExpression \[.*\], (\d+)", dealt._jdf.queryExecution().optimizedPlan().toString())) == {"14"}
     assert set(tables) <= set(BUILTIN_TABLES)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cdmbundle.functions.columns import ident
 from cdmbundle.sinks.dialects import TABLE
@@ -50,9 +51,17 @@ def header_record(columns: list[str]) -> str:
     return TABLE.header_line(columns)[1:-1]
 
 
+def _fields(records: DataFrame, schema: str) -> DataFrame:
+    line = F.concat(F.lit('"'), "record", F.lit('"'))
+    return records.select(F.from_csv(line, schema, TABLE.reader_options()).alias("fields")).select("fields.*")
+
+
 def read_table_file(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """The fields of one table file as text, empty ones NULL, without its header line."""
     rows = read_records(spark, path).where(F.col("record") != header_record(columns))
-    line = F.concat(F.lit('"'), "record", F.lit('"'))
-    schema = ", ".join(f"{ident(c)} STRING" for c in columns)
-    return rows.select(F.from_csv(line, schema, TABLE.reader_options()).alias("fields")).select("fields.*")
+    return _fields(rows, ", ".join(f"{ident(c)} STRING" for c in columns))
+
+
+def read_table_parts(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of headerless table-dialect files with the given schema; many tasks share a large file."""
+    return _fields(read_records(spark, path), ", ".join(f"{ident(f.name)} {f.dataType.simpleString()}" for f in schema.fields))

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cdmbundle.operators.contracts import TableContract
 from cdmbundle.session import pin_utc
 from cdmbundle.sinks.dialects import TABLE
-from cdmbundle.sinks.files import read_delimited
+from cdmbundle.sinks.records import read_table_parts
 
 
 def restart_state_path(out: str) -> str:
@@ -65,4 +65,4 @@ def start_stream_export(
 
 def read_stream_export(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
     """The committed rows of a streamed export, read with the extract's schema."""
-    return read_delimited(spark, out, schema, TABLE, header=False)
+    return read_table_parts(spark, out, schema)

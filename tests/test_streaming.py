@@ -42,6 +42,22 @@ def test_stream_export_restarts_exactly_once(spark, sf001, scratch):
     assert os.path.isdir(local(out) + ".state")
 
 
+def test_one_large_file_of_a_stream_is_read_by_many_tasks(spark, sf001, scratch):
+    src = spark.read.parquet(os.path.join(sf001, "measurement.parquet"))
+    landing, out, contract = scratch + "/landing", scratch + "/out", CONTRACTS["measurement"]
+    _arrive(_split(spark, src.coalesce(1), scratch + "/staged", 1), landing)
+    start_stream_export(spark, landing, src.schema, contract, out).awaitTermination()
+    size = max(os.path.getsize(os.path.join(local(out), f)) for f in os.listdir(local(out)) if f.startswith("part-"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(size // 4))
+    try:
+        back = read_stream_export(spark, out, contract.output_schema(src.schema))
+        assert back.rdd.getNumPartitions() >= 4
+        assert back.exceptAll(dialect_image(extract(src, "measurement"))).count() == 0 and back.count() == src.count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_stream_counts_continue_after_restart(spark, sf001, scratch):
     sources, pending = {}, {}
     for table in ("death", "observation"):

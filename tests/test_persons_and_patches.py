@@ -10,7 +10,8 @@ from cdmbundle.jobs import EXAMPLE_PHENOTYPE
 from cdmbundle.operators.matching import match_controls
 from cdmbundle.operators.phenotype import case_control_balance, phenotype_flags
 from cdmbundle.operators.same_patient import EVENTS, duplicate_patients
-from cdmbundle.plans.patch import PatchMismatchError, apply_patch, write_patch
+from cdmbundle.plans import patch as patches
+from cdmbundle.plans.patch import PatchMismatchError, apply_patch, bundle_difference, write_patch
 from cdmbundle.sinks.dialects import TABLE
 from cdmbundle.sinks.files import write_single_file
 from cdmbundle.sinks.fs import HadoopFS
@@ -93,6 +94,25 @@ def test_a_patch_turns_one_bundle_into_the_next(spark, scratch):
     assert not HadoopFS(spark, scratch).exists(f"{scratch}-refused")
 
 
+def test_a_patch_shuffles_records_once_and_is_checked_by_digests(spark, scratch, monkeypatch):
+    fs = HadoopFS(spark, scratch)
+    for name, first in (("old", 0), ("new", 5)):
+        fs.mkdirs(f"{scratch}-{name}/DATAFILES")
+        write_single_file(spark.range(first, first + 20).selectExpr("id % 15 AS a"), f"{scratch}-{name}/DATAFILES/T.csv", TABLE)
+        for report in ("MANIFEST.csv", "DATA_COUNTS.csv"):
+            fs.write_bytes(f"{scratch}-{name}/{report}", b'"x"\n')
+    plan = bundle_difference(spark, f"{scratch}-old", f"{scratch}-new", ["t"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+    noted = []
+    monkeypatch.setattr(patches, "fresh_path", lambda spark, label: noted.append(f"{scratch}-{label}") or noted[-1])
+    write_patch(spark, f"{scratch}-old", f"{scratch}-new", f"{scratch}-patch", ["t"])
+    apply_patch(spark, f"{scratch}-old", f"{scratch}-patch", f"{scratch}-next", ["t"])
+    assert [spark.read.parquet(path).columns for path in noted] == [["table_name", "digest", "left"]]
+    found, want = (sorted(r.record for r in read_records(spark, f"{scratch}-{name}/DATAFILES/T.csv").collect()) for name in ("next", "new"))
+    assert found == want
+
+
 def test_phenotype_and_balance_match_brute_force(spark):
     random, days = np.random.default_rng(9), [None, dt.date(2020, 1, 1), dt.date(2020, 1, 2)]
     pick = lambda *values: values[random.integers(len(values))]
